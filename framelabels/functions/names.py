@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 from pyspark import cloudpickle
 
 # Python workers may not have this package installed; ship these functions by value.
@@ -22,7 +23,7 @@ def normalize_name(name: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normalize(names: pd.Series) -> pd.Series:
     return names.map(normalize_name)
 
