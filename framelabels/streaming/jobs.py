@@ -28,22 +28,35 @@ from framelabels.operators.jobs import ACCEPTANCE, DEFAULT_PROJECTS, job_context
 from framelabels.plans.exports import export_rows
 from framelabels.schema import TABLE_SCHEMAS
 from framelabels.session import configure, new_run_dir
-from framelabels.sources.tables import Tables, read_tables
+from framelabels.sources.tables import Tables, read_table
 
 # Python workers may not have this package installed; ship these functions by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of table ``name`` stored under ``root`` (``<name>.parquet``)."""
+    """Stream table ``name`` from the files ``<name>.parquet`` and ``<name>-*.parquet`` in ``root``.
+
+    New rows arrive as new ``<name>-<n>.parquet`` files; each trigger takes
+    ``files_per_trigger`` files in arrival order.
+    """
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", "{%s.parquet,%s-*.parquet}" % (name, name))
         .parquet(root)
     )
 
 
+def static_tables(spark: SparkSession, root: str, streamed: str) -> Tables:
+    """The source tables under ``root`` except ``streamed``, which is left empty."""
+    frames = {
+        name: spark.createDataFrame([], schema) if name == streamed else read_table(spark, root, name)
+        for name, schema in TABLE_SCHEMAS.items()
+    }
+    return Tables(*frames.values())
+
+
 def _batch_writer(target: str, build=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = build(batch) if build else batch
@@ -132,7 +145,7 @@ def run_accepted_export(
     again after a restart adds nothing.
     """
     configure(spark)
-    t = read_tables(spark, root)
+    t = static_tables(spark, root, "engine_job")
     target = target or new_run_dir(spark, "stream-export")
     checkpoint = checkpoint or new_run_dir(spark, "stream-export-checkpoint")
     jobs = table_stream(spark, root, "engine_job").dropDuplicates(["id"])
@@ -176,7 +189,7 @@ def run_daily_export_watermarked(
 ) -> DataFrame:
     """Per closed UTC day, the export rows of accepted jobs updated that day."""
     configure(spark)
-    t = read_tables(spark, root)
+    t = static_tables(spark, root, "engine_job")
     target = target or new_run_dir(spark, "stream-daily-export")
     checkpoint = checkpoint or new_run_dir(spark, "stream-daily-export-checkpoint")
 
@@ -289,7 +302,8 @@ def run_keyframe_fill(
 ) -> DataFrame:
     """Fill tracks while keyframes stream in; frames are emitted once a span closes."""
     configure(spark)
-    t = read_tables(spark, root)
+    t = static_tables(spark, root, "engine_trackedshape")
+    t = t.replace(job=read_table(spark, root, "engine_job"))
     target = target or new_run_dir(spark, "stream-fill")
     checkpoint = checkpoint or new_run_dir(spark, "stream-fill-checkpoint")
     spans = closed_spans(table_stream(spark, root, "engine_trackedshape"))
