@@ -46,6 +46,33 @@ def expand_range(df: DataFrame, lo: str, hi: str, out: str = "frame", block: int
     return x.withColumn(out, F.explode(F.sequence(start, stop))).drop("_xr_b")
 
 
+def frames_in_ranges(
+    ranges: DataFrame,
+    frames: DataFrame,
+    key: str,
+    lo: str,
+    hi: str,
+    frame: str = "frame",
+    block: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Band join: each range row with every ``frames`` row of its ``key`` in ``[lo, hi]``.
+
+    Ranges are spread over the frame blocks they touch and frames land in one
+    block, so the join is an equi-join on ``(key, block)``: many ranges over
+    one long media item never meet all of its frames, only those of the
+    blocks they cover.
+    """
+    b = "_band_block"
+    r = ranges.where(F.col(lo) <= F.col(hi)).withColumn(
+        b,
+        F.explode(
+            F.sequence(F.floor(F.col(lo) / block).cast("long"), F.floor(F.col(hi) / block).cast("long"))
+        ),
+    )
+    f = frames.withColumn(b, F.floor(F.col(frame) / block).cast("long"))
+    return r.join(f, [key, b]).where(F.col(frame).between(F.col(lo), F.col(hi))).drop(b)
+
+
 def live_frames(ctx: DataFrame, deleted: DataFrame) -> DataFrame:
     """Each job's segment frames minus its media item's deleted frames.
 

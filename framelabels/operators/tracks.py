@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelabels.operators.annotations import images, job_tracks, track_keyframes
-from framelabels.operators.frames import deleted_frames, expand_range
+from framelabels.operators.frames import deleted_frames, expand_range, frames_in_ranges
 from framelabels.operators.jobs import job_frame_bounds
 from framelabels.operators.neighbors import DEFAULT_BLOCK, block_of, with_neighbor, with_position
 from framelabels.sources.tables import Tables
@@ -206,8 +206,10 @@ def reference_track_rows(t: Tables, ctx: DataFrame, block: int = DEFAULT_BLOCK)
     * every keyframe on a frame that is not visited is emitted as stored.
 
     Keyframes count only when they have an image row and a labelled track.
-    Jobs without bounds visit nothing.  Columns: ``ctx`` columns,
-    ``track_id, frame, file_name, class, points``.
+    Jobs without bounds visit nothing.  Visited frames are never listed per
+    job: the first one comes from a handful of candidates (the range start
+    and the frames after deleted ones), and only carried spans are expanded.
+    Columns: ``ctx`` columns, ``track_id, frame, file_name, class, points``.
     """
     bounds = job_frame_bounds(t, "reference")
     ref_task = (
@@ -222,10 +224,23 @@ def reference_track_rows(t: Tables, ctx: DataFrame, block: int = DEFAULT_BLOCK)
         .join(ref_task, "job_id", "left")
         .withColumn("end_frame", F.col("stop_frame") - F.col("start_frame"))
     )
-    visited = expand_range(
-        jobs.select("job_id", "data_id", "start_frame", "end_frame"), "start_frame", "end_frame"
-    ).join(deleted_frames(t.data, "reference"), ["data_id", "frame"], "left_anti")
-    first = visited.groupBy("job_id").agg(F.min("frame").alias("first_visited"))
+    deleted = deleted_frames(t.data, "reference")
+    ranges = jobs.select("job_id", "data_id", "start_frame", "end_frame")
+    deleted_in = frames_in_ranges(ranges, deleted, "data_id", "start_frame", "end_frame").select(
+        "job_id", "frame", "end_frame"
+    )
+    candidates = ranges.where(F.col("start_frame") <= F.col("end_frame")).select(
+        "job_id", F.col("start_frame").alias("frame")
+    ).unionByName(
+        deleted_in.where(F.col("frame") < F.col("end_frame")).select(
+            "job_id", (F.col("frame") + 1).alias("frame")
+        )
+    )
+    first = (
+        candidates.join(deleted_in.select("job_id", "frame"), ["job_id", "frame"], "left_anti")
+        .groupBy("job_id")
+        .agg(F.min("frame").alias("first_visited"))
+    )
     seed = (
         F.when(F.col("first_visited").isNull() | (F.col("first_visited") == 0), F.lit(None))
         .when(F.col("first_visited") == F.col("start_frame"), F.col("start_frame") - 1)
@@ -234,75 +249,82 @@ def reference_track_rows(t: Tables, ctx: DataFrame, block: int = DEFAULT_BLOCK)
     )
     jobs = jobs.join(first, "job_id", "left").withColumn("seed_frame", seed)
 
-    kf = track_keyframes(t, jobs).join(
-        visited.select("job_id", "frame", F.lit(True).alias("in_visited")),
-        ["job_id", "frame"],
-        "left",
+    flagged = deleted.withColumn("ref_deleted", F.lit(True))
+    kf = track_keyframes(t, jobs).join(flagged, ["data_id", "frame"], "left")
+    visited = (
+        F.col("first_visited").isNotNull()
+        & F.col("frame").between(F.col("start_frame"), F.col("end_frame"))
+        & F.col("ref_deleted").isNull()
     )
-    out_cols = [c for c in ctx.columns] + ["track_id", "frame", "file_name", "class", "points"]
-    passthrough = kf.where(F.col("in_visited").isNull()).select(*out_cols)
-
-    keep = [c for c in jobs.columns if c != "job_id"]
-    own = (
-        kf.where(F.col("in_visited") & F.col("outside").isNotNull())
-        .groupBy("job_id", "track_id", "frame")
-        .agg(
-            F.collect_list(F.when(~F.col("outside"), F.col("points"))).alias("own_all"),
-            F.first("file_name").alias("own_path"),
-            F.first("class").alias("class"),
-        )
-        .withColumn(
-            "own",
-            F.when(F.col("frame") == 0, F.col("own_all")).otherwise(F.array_distinct("own_all")),
-        )
-        .withColumn(
-            "carry",
+    per_frame = kf.groupBy("job_id", "track_id", "frame").agg(
+        F.first(visited).alias("in_visited"),
+        F.first("seed_frame").alias("seed_frame"),
+        F.first("file_name").alias("own_path"),
+        F.first("class").alias("class"),
+        F.collect_list("points").alias("stored"),
+        F.collect_list(F.when(~F.col("outside"), F.col("points"))).alias("own_all"),
+        F.max(F.col("outside").isNotNull()).alias("effective"),
+        F.array_sort(F.collect_set(F.struct("points", "outside"))).alias("entries"),
+    )
+    out_cols = list(ctx.columns) + ["track_id", "frame", "file_name", "class", "points"]
+    job_cols = jobs.drop("seed_frame")
+
+    passthrough = (
+        per_frame.where(~F.col("in_visited"))
+        .select("job_id", "track_id", "frame", F.col("own_path").alias("file_name"), "class",
+                F.explode("stored").alias("points"))
+        .join(job_cols, "job_id")
+        .select(*out_cols)
+    )
+
+    is_seed = F.col("frame") == F.col("seed_frame")
+    states = per_frame.where((F.col("in_visited") & F.col("effective")) | is_seed).select(
+        "job_id",
+        "track_id",
+        "frame",
+        "class",
+        "own_path",
+        F.when(is_seed, F.lit(None))
+        .when(F.col("frame") == 0, F.col("own_all"))
+        .otherwise(F.array_distinct("own_all"))
+        .alias("own"),
+        F.when(is_seed, F.col("entries"))
+        .otherwise(
             F.transform(
                 F.array_distinct("own_all"),
                 lambda p: F.struct(p.alias("points"), F.lit(False).alias("outside")),
-            ),
+            )
         )
-        .drop("own_all")
+        .alias("carry"),
     )
-    seeds = (
-        kf.where(F.col("frame") == F.col("seed_frame"))
-        .groupBy("job_id", "track_id", "frame")
-        .agg(
-            F.array_sort(F.collect_set(F.struct("points", "outside"))).alias("carry"),
-            F.first("class").alias("class"),
-        )
-        .withColumn("own", F.lit(None).cast("array<string>"))
-        .withColumn("own_path", F.lit(None).cast("string"))
-    )
-    states = own.unionByName(seeds)
     states = with_neighbor(states, ["job_id", "track_id"], "frame", "next_frame", "next", block)
-    states = states.join(jobs, "job_id")
+    states = states.join(job_cols, "job_id")
 
     own_rows = states.where(F.col("own").isNotNull()).select(
-        *[c for c in ctx.columns],
+        *ctx.columns,
         "track_id",
         "frame",
         F.col("own_path").alias("file_name"),
         "class",
         F.explode("own").alias("points"),
     )
-    carried = states.withColumn("lo", F.greatest(F.col("frame") + 1, F.col("start_frame"))).withColumn(
-        "hi",
-        F.least(F.coalesce(F.col("next_frame") - 1, F.col("end_frame")), F.col("end_frame")),
-    )
     carried = (
-        expand_range(carried.drop("frame"), "lo", "hi", "frame")
-        .join(visited.select("job_id", "frame"), ["job_id", "frame"], "left_semi")
+        states.withColumn("lo", F.greatest(F.col("frame") + 1, F.col("start_frame")))
+        .withColumn(
+            "hi",
+            F.least(F.coalesce(F.col("next_frame") - 1, F.col("end_frame")), F.col("end_frame")),
+        )
+        .drop("frame")
+    )
+    carried = expand_range(carried, "lo", "hi", "frame").join(deleted, ["data_id", "frame"], "left_anti")
+    ref_images = (
+        t.image.select(F.col("data_id").alias("ref_data_id"), "frame", "path")
+        .join(jobs.select("ref_data_id").distinct(), "ref_data_id", "left_semi")
+        .dropDuplicates(["ref_data_id", "frame"])
+    )
+    positions = with_position(ref_images, ["ref_data_id"], "frame", "pos", block).select(
+        "ref_data_id", F.col("pos").cast("int").alias("frame"), F.col("path").alias("file_name")
     )
-    positions = with_position(
-        t.image.select(F.col("data_id").alias("ref_data_id"), "frame", "path").dropDuplicates(
-            ["ref_data_id", "frame"]
-        ),
-        ["ref_data_id"],
-        "frame",
-        "pos",
-        block,
-    ).select("ref_data_id", F.col("pos").cast("int").alias("frame"), F.col("path").alias("file_name"))
     carried_rows = (
         carried.join(positions, ["ref_data_id", "frame"])
         .withColumn("entry", F.explode("carry"))
