@@ -49,6 +49,24 @@ def effective_keyframes(keyframes: DataFrame, block: int = DEFAULT_BLOCK) -> Dat
     ).drop("_blk")
 
 
+# Largest number of selected track ids broadcast to filter keyframes before their shuffle
+# (8 bytes each, well under executor memory).
+MAX_BROADCAST_TRACKS = 2_000_000
+
+
+def selected_keyframes(keyframes: DataFrame, tracks: DataFrame, limit: int = MAX_BROADCAST_TRACKS) -> DataFrame:
+    """Keyframes of ``tracks`` only, when the track-id list is proven small.
+
+    A selective export (one day's jobs) then shuffles only its own keyframes.
+    The size is checked by counting the ids; above ``limit`` the keyframes are
+    left whole and the later join on ``track_id`` does the filtering.
+    """
+    ids = tracks.select("track_id").distinct()
+    if ids.count() > limit:
+        return keyframes
+    return keyframes.join(F.broadcast(ids), "track_id", "left_semi")
+
+
 def track_states(t: Tables, ctx: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Effective keyframe states of the tracks of ``ctx``'s jobs.
 
@@ -56,7 +74,8 @@ def track_states(t: Tables, ctx: DataFrame, block: int = DEFAULT_BLOCK) -> DataF
     class, frame, visible, next_frame``.
     """
     tracks = job_tracks(t, ctx)
-    return effective_keyframes(t.keyframe, block).join(tracks, "track_id")
+    keyframes = selected_keyframes(t.keyframe, tracks)
+    return effective_keyframes(keyframes, block).join(tracks, "track_id")
 
 
 def visible_ranges(states: DataFrame) -> DataFrame:

@@ -441,6 +441,11 @@ def job_progress_summary(spark: SparkSession, root: str) -> DataFrame:
     return S.job_progress_summary(t, _job_context(t))
 
 
+def job_export_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and images per job of the accepted export, to spot jobs whose output changed."""
+    return S.job_export_counts(E.validated_rows(open_tables(spark, root)))
+
+
 def objects_per_image(spark: SparkSession, root: str) -> DataFrame:
     return S.objects_per_image(E.validated_rows(open_tables(spark, root)))
 

@@ -126,6 +126,15 @@ SELECT job_id, frame, any_value(file_name) AS file_name,
        count(*) AS total
 FROM lineage GROUP BY job_id, frame"""
 )
+JOB_EXPORT_COUNTS_SQL = (
+    _export_ctes(_ACCEPTED)
+    + """
+SELECT project_id, job_id,
+       count(*) FILTER (WHERE kind = 'shape') AS shape_rows,
+       count(*) FILTER (WHERE kind = 'track') AS track_rows,
+       count(*) AS total_rows, count(DISTINCT file_name) AS images
+FROM lineage GROUP BY project_id, job_id"""
+)
 UNLABELED_LIVE_FRAMES_SQL = (
     _export_ctes(_ACCEPTED)
     + """
@@ -460,6 +469,7 @@ ORACLE_SQL = {
     "class_counts": CLASS_COUNTS_SQL,
     "images_per_class": IMAGES_PER_CLASS_SQL,
     "objects_per_image": OBJECTS_PER_IMAGE_SQL,
+    "job_export_counts": JOB_EXPORT_COUNTS_SQL,
     "unlabeled_live_frames": UNLABELED_LIVE_FRAMES_SQL,
     "job_frame_coverage": JOB_FRAME_COVERAGE_SQL,
     "job_progress_summary": JOB_PROGRESS_SUMMARY_SQL,
