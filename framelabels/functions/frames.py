@@ -45,11 +45,6 @@ def token_frame(token: Column, mode: str = "corrected") -> Column:
     return F.when(token.rlike(CANONICAL_INT), token.try_cast("int"))
 
 
-def run_day_start(run_date) -> Column:
-    """Midnight UTC opening ``run_date`` as a timestamp literal."""
-    return F.to_timestamp(F.lit(str(run_date)))
-
-
 def date_stamp(run_date) -> str:
     """``YYYYMMDD`` text of a run date, as used in published file names."""
     return str(run_date).replace("-", "")[:8]

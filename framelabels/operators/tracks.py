@@ -25,9 +25,6 @@ from framelabels.operators.jobs import job_frame_bounds
 from framelabels.operators.neighbors import DEFAULT_BLOCK, block_of, with_neighbor, with_position
 from framelabels.sources.tables import Tables
 
-CTX_COLUMNS = ("job_id", "data_id", "start_frame", "stop_frame")
-
-
 def effective_keyframes(keyframes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """One row per ``(track_id, frame)`` holding an effective keyframe.
 

@@ -9,8 +9,6 @@ under a fresh folder inside the session's shared folder
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from framelabels.operators.frames import deleted_frames, expand_range
 from framelabels.operators.neighbors import with_neighbor, with_position
