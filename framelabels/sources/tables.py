@@ -117,16 +117,19 @@ def read_jdbc_tables(
 def snapshot_tables(tables: Tables, root: str) -> DataFrame:
     """Write each table as its own Parquet snapshot folder under ``root``.
 
-    A rerun replaces a table's snapshot whole (``overwrite``); Spark's commit
-    protocol only publishes a folder's files once every task has finished.
-    Returns one row per table with the number of rows written, counted from
-    the snapshot itself.
+    Each snapshot is range-partitioned and sorted by its split column (job,
+    track or media item ids), so the row-group statistics of its files let
+    later reads of a few jobs skip the rest.  A rerun replaces a table's
+    snapshot whole (``overwrite``); Spark's commit protocol only publishes a
+    folder's files once every task has finished.  Returns one row per table
+    with the number of rows written, counted from the snapshot itself.
     """
     spark = tables.job.sparkSession
     counts = []
     for name, df in tables.by_name().items():
         target = f"{root.rstrip('/')}/{name}.parquet"
-        df.write.mode("overwrite").parquet(target)
+        key = SPLIT_COLUMNS[name]
+        df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(target)
         counts.append(
             spark.read.parquet(target)
             .agg(F.count(F.lit(1)).alias("row_count"))

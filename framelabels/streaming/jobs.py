@@ -130,9 +130,20 @@ STREAM_EXPORT_SCHEMA = T.StructType(
 
 
 def _export_jobs(t: Tables, job_rows: DataFrame, project_ids=DEFAULT_PROJECTS) -> DataFrame:
-    """Export rows of the accepted jobs among ``job_rows`` (source columns of engine_job)."""
+    """Export rows of the accepted jobs among ``job_rows`` (source columns of engine_job).
+
+    The id range of the batch's jobs (two numbers) is pushed into the shape
+    and track scans, so clustered snapshots are read only where those jobs
+    lie; the joins below do the exact selection.
+    """
     tb = t.replace(job=job_rows.select(*TABLE_SCHEMAS["engine_job"].names))
     jobs = select_jobs(tb, project_ids, stage=ACCEPTANCE)
+    lo, hi = jobs.agg(F.min("job_id"), F.max("job_id")).first()
+    if lo is not None:
+        tb = tb.replace(
+            shape=tb.shape.where(F.col("job_id").between(lo, hi)),
+            track=tb.track.where(F.col("job_id").between(lo, hi)),
+        )
     return export_rows(tb, jobs)
 
 
