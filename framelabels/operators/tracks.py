@@ -64,14 +64,18 @@ def selected_keyframes(keyframes: DataFrame, tracks: DataFrame, limit: int = MAX
     return keyframes.join(F.broadcast(ids), "track_id", "left_semi")
 
 
-def track_states(t: Tables, ctx: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+def track_states(
+    t: Tables, ctx: DataFrame, block: int = DEFAULT_BLOCK, selective: bool = False
+) -> DataFrame:
     """Effective keyframe states of the tracks of ``ctx``'s jobs.
 
-    Tracks need an existing label.  Columns: the ``ctx`` columns, ``track_id,
-    class, frame, visible, next_frame``.
+    Tracks need an existing label.  ``selective`` says ``ctx`` holds a small
+    part of all jobs (an export's selection), worth filtering keyframes for
+    before their shuffle.  Columns: the ``ctx`` columns, ``track_id, class,
+    frame, visible, next_frame``.
     """
     tracks = job_tracks(t, ctx)
-    keyframes = selected_keyframes(t.keyframe, tracks)
+    keyframes = selected_keyframes(t.keyframe, tracks) if selective else t.keyframe
     return effective_keyframes(keyframes, block).join(tracks, "track_id")
 
 
@@ -88,25 +92,31 @@ def visible_ranges(states: DataFrame) -> DataFrame:
     )
 
 
-def visible_frames(t: Tables, ctx: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
+def visible_frames(
+    t: Tables, ctx: DataFrame, deleted: DataFrame | None = None, selective: bool = False
+) -> DataFrame:
     """One row per track and live frame where it is visible (no image needed).
 
     Columns: ``ctx`` columns, ``track_id, class, frame`` (the live frame),
     ``key_frame`` (the state's keyframe frame) and ``visible``.
     """
     deleted = deleted_frames(t.data) if deleted is None else deleted
-    ranges = visible_ranges(track_states(t, ctx)).withColumnRenamed("frame", "key_frame")
+    ranges = visible_ranges(track_states(t, ctx, selective=selective)).withColumnRenamed(
+        "frame", "key_frame"
+    )
     frames = expand_range(ranges, "lo", "hi", "frame").drop("lo", "hi", "next_frame")
     return frames.join(deleted, ["data_id", "frame"], "left_anti")
 
 
-def fill_tracks(t: Tables, ctx: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
+def fill_tracks(
+    t: Tables, ctx: DataFrame, deleted: DataFrame | None = None, selective: bool = False
+) -> DataFrame:
     """Track rows of an export: one per track, live frame and visible point set.
 
     A row needs the frame's image; its ``file_name`` is that image's path.
     Columns: ``ctx`` columns, ``track_id, frame, file_name, class, points``.
     """
-    frames = visible_frames(t, ctx, deleted)
+    frames = visible_frames(t, ctx, deleted, selective)
     return (
         frames.join(images(t), ["data_id", "frame"])
         .withColumn("points", F.explode("visible"))

@@ -57,7 +57,7 @@ def export_rows(t: Tables, jobs: DataFrame, mode: str = "corrected") -> DataFram
     if mode == "corrected":
         deleted = deleted_frames(t.data)
         shapes = shapes.join(deleted, ["data_id", "frame"], "left_anti")
-        tracks = fill_tracks(t, jobs, deleted)
+        tracks = fill_tracks(t, jobs, deleted, selective=True)
     else:
         tracks = reference_track_rows(t, jobs)
     return _lineage(shapes, "shape").unionByName(_lineage(tracks, "track"))

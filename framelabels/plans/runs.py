@@ -69,11 +69,11 @@ def export_validated(
     earlier days (an existing day is never overwritten), registered as table
     ``labels``; returns the rows."""
     t = open_tables(spark, root)
-    rows = stage(E.validated_rows(t, project_ids), "validated")
+    indexed = IO.with_row_index(E.validated_rows(t, project_ids))
     publish_root = publish_root or new_run_dir(spark, "published")
-    IO.write_dated_csv(IO.with_row_index(rows), publish_root, run_date)
+    IO.write_dated_csv(indexed, publish_root, run_date)
     IO.register_table(spark, "labels", publish_root, True, database_location=_catalog_location(spark))
-    return E.export_columns(rows)
+    return E.export_columns(indexed)
 
 
 def export_all(
@@ -82,11 +82,11 @@ def export_all(
     """Snapshot dataset of jobs in every stage: replaces ``all_labels.csv``
     (headerless, indexed), registered as table ``unvalid``; returns the rows."""
     t = open_tables(spark, root)
-    rows = stage(E.all_stage_rows(t, project_ids), "all-stages")
+    indexed = IO.with_row_index(E.all_stage_rows(t, project_ids))
     snapshot_path = snapshot_path or f"{new_run_dir(spark, 'snapshot')}/all_labels.csv"
-    IO.write_snapshot_csv(IO.with_row_index(rows), snapshot_path)
+    IO.write_snapshot_csv(indexed, snapshot_path)
     IO.register_table(spark, "unvalid", snapshot_path, False, database_location=_catalog_location(spark))
-    return E.export_columns(rows)
+    return E.export_columns(indexed)
 
 
 def export_raw(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -111,10 +111,10 @@ def export_validated_incremental(
 ) -> DataFrame:
     """Accepted jobs updated on the day before ``run_date``, written as that day's file."""
     t = open_tables(spark, root)
-    rows = stage(E.incremental_rows(t, run_date), "incremental")
+    indexed = IO.with_row_index(E.incremental_rows(t, run_date))
     publish_root = publish_root or new_run_dir(spark, "incremental")
-    IO.write_dated_csv(IO.with_row_index(rows), publish_root, run_date, mode="overwrite")
-    return E.export_columns(rows)
+    IO.write_dated_csv(indexed, publish_root, run_date, mode="overwrite")
+    return E.export_columns(indexed)
 
 
 def export_with_lineage(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -168,10 +168,10 @@ def run_daily(
 ) -> DataFrame:
     """One daily run: the dated accepted file (replacing the same day) and the
     all-stage snapshot, both registered.  Returns ``(output, rows)``."""
-    validated = stage(E.validated_rows(t), "validated")
-    all_rows = stage(E.all_stage_rows(t), "all-stages")
-    IO.write_dated_csv(IO.with_row_index(validated), publish_root, run_date, mode="overwrite")
-    IO.write_snapshot_csv(IO.with_row_index(all_rows), snapshot_path)
+    validated = IO.with_row_index(E.validated_rows(t))
+    all_rows = IO.with_row_index(E.all_stage_rows(t))
+    IO.write_dated_csv(validated, publish_root, run_date, mode="overwrite")
+    IO.write_snapshot_csv(all_rows, snapshot_path)
     loc = _catalog_location(spark)
     IO.register_table(spark, "labels", publish_root, True, database_location=loc)
     IO.register_table(spark, "unvalid", snapshot_path, False, database_location=loc)
