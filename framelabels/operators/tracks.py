@@ -170,25 +170,49 @@ def track_changes(t: Tables, ctx: DataFrame, live: DataFrame) -> DataFrame:
     ``live`` holds ``(job_id, frame, previous_frame)``.  For each live frame
     with a previous one, a track visible at either gets ``new``, ``ended``,
     ``updated`` (keyframe on the frame) or ``carried``.
+
+    The visible frames are computed once: each visible ``(track, f)`` speaks
+    for frame ``f`` (if ``f`` has a previous live frame) and for the next
+    live frame after ``f``; one aggregation per ``(job, track, frame)`` then
+    sees both sides, which is the full outer match without a self-join.
     """
-    vis = visible_frames(t, ctx).select("job_id", "track_id", "frame", "key_frame")
-    pairs = live.where(F.col("previous_frame").isNotNull())
-    at_prev = vis.select(
-        "job_id", "track_id", F.col("frame").alias("previous_frame")
-    ).join(pairs, ["job_id", "previous_frame"]).select(
-        "job_id", "track_id", "frame", F.lit(True).alias("before")
+    following = live.where(F.col("previous_frame").isNotNull()).select(
+        "job_id", F.col("previous_frame").alias("frame"), F.col("frame").alias("next_frame")
     )
-    at_cur = vis.join(pairs.select("job_id", "frame"), ["job_id", "frame"]).select(
-        "job_id", "track_id", "frame", (F.col("key_frame") == F.col("frame")).alias("keyed")
+    frames = live.select(
+        "job_id", "frame", F.col("previous_frame").isNotNull().alias("has_previous")
+    ).join(following, ["job_id", "frame"], "left")
+    vis = visible_frames(t, ctx).select("job_id", "track_id", "frame", "key_frame")
+    roles = vis.join(frames, ["job_id", "frame"]).select(
+        "job_id",
+        "track_id",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.when(F.col("has_previous"), F.col("frame")).alias("at"),
+                    F.lit("current").alias("role"),
+                    (F.col("key_frame") == F.col("frame")).alias("keyed"),
+                ),
+                F.struct(
+                    F.col("next_frame").alias("at"),
+                    F.lit("previous").alias("role"),
+                    F.lit(False).alias("keyed"),
+                ),
+            )
+        ).alias("r"),
+    ).where(F.col("r.at").isNotNull())
+    sides = roles.groupBy("job_id", "track_id", F.col("r.at").alias("frame")).agg(
+        F.max(F.col("r.role") == "previous").alias("before"),
+        F.max(F.col("r.role") == "current").alias("now"),
+        F.max("r.keyed").alias("keyed"),
     )
-    both = at_prev.join(at_cur, ["job_id", "track_id", "frame"], "full_outer")
     change = (
-        F.when(F.col("before").isNull(), F.lit("new"))
-        .when(F.col("keyed").isNull(), F.lit("ended"))
+        F.when(~F.col("before"), F.lit("new"))
+        .when(~F.col("now"), F.lit("ended"))
         .when(F.col("keyed"), F.lit("updated"))
         .otherwise(F.lit("carried"))
     )
-    return both.select("job_id", "frame", "track_id", change.alias("change"))
+    return sides.select("job_id", "frame", "track_id", change.alias("change"))
 
 
 def track_length_stats(t: Tables, ctx: DataFrame) -> DataFrame:
