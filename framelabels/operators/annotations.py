@@ -32,10 +32,15 @@ def shape_labels(t: Tables, ctx: DataFrame) -> DataFrame:
     )
 
 
-def job_tracks(t: Tables, ctx: DataFrame) -> DataFrame:
-    """Tracks of the jobs in ``ctx`` whose label exists, with the class name."""
+def job_tracks(t: Tables, ctx: DataFrame, require_label: bool = True) -> DataFrame:
+    """Tracks of the jobs in ``ctx`` with the class name.
+
+    By default a track needs an existing label; with ``require_label=False``
+    every track is kept and ``class`` is NULL when its label is missing.
+    """
     tracks = t.track.select(F.col("id").alias("track_id"), "job_id", "label_id")
-    return tracks.join(ctx, "job_id").join(labels(t), "label_id").drop("label_id")
+    how = "inner" if require_label else "left"
+    return tracks.join(ctx, "job_id").join(labels(t), "label_id", how).drop("label_id")
 
 
 def track_keyframes(t: Tables, ctx: DataFrame) -> DataFrame:

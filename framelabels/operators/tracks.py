@@ -65,16 +65,21 @@ def selected_keyframes(keyframes: DataFrame, tracks: DataFrame, limit: int = MAX
 
 
 def track_states(
-    t: Tables, ctx: DataFrame, block: int = DEFAULT_BLOCK, selective: bool = False
+    t: Tables,
+    ctx: DataFrame,
+    block: int = DEFAULT_BLOCK,
+    selective: bool = False,
+    require_label: bool = True,
 ) -> DataFrame:
     """Effective keyframe states of the tracks of ``ctx``'s jobs.
 
     Tracks need an existing label.  ``selective`` says ``ctx`` holds a small
     part of all jobs (an export's selection), worth filtering keyframes for
-    before their shuffle.  Columns: the ``ctx`` columns, ``track_id, class,
-    frame, visible, next_frame``.
+    before their shuffle.  ``require_label=False`` keeps tracks whose label is
+    missing.  Columns: the ``ctx`` columns, ``track_id, class, frame,
+    visible, next_frame``.
     """
-    tracks = job_tracks(t, ctx)
+    tracks = job_tracks(t, ctx, require_label)
     keyframes = selected_keyframes(t.keyframe, tracks) if selective else t.keyframe
     return effective_keyframes(keyframes, block).join(tracks, "track_id")
 
@@ -124,14 +129,16 @@ def fill_tracks(
     )
 
 
-def track_spans(t: Tables, ctx: DataFrame) -> DataFrame:
+def track_spans(t: Tables, ctx: DataFrame, require_label: bool = False) -> DataFrame:
     """Maximal runs of frames of the segment range in which a track is visible.
 
     Deleted frames are ignored.  A run starts at a visible state whose
     preceding effective keyframe is not visible (or absent) and ends before
     the next invisible state (or at the segment end).
     """
-    states = track_states(t, ctx).withColumn("is_visible", F.size("visible") > 0)
+    states = track_states(t, ctx, require_label=require_label).withColumn(
+        "is_visible", F.size("visible") > 0
+    )
     states = with_neighbor(
         states, ["track_id"], "frame", {"prev_visible": "is_visible"}, "previous"
     )
@@ -154,9 +161,9 @@ def track_spans(t: Tables, ctx: DataFrame) -> DataFrame:
     )
 
 
-def tracks_entering_segment(t: Tables, ctx: DataFrame) -> DataFrame:
+def tracks_entering_segment(t: Tables, ctx: DataFrame, require_label: bool = False) -> DataFrame:
     """Tracks visible at their job's first frame thanks to a keyframe stored before it."""
-    states = track_states(t, ctx)
+    states = track_states(t, ctx, require_label=require_label)
     return states.where(
         (F.col("frame") < F.col("start_frame"))
         & (F.col("next_frame").isNull() | (F.col("next_frame") > F.col("start_frame")))

@@ -316,7 +316,7 @@ def fill_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 def track_spans(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
-    return TR.track_spans(_tracks_of(t), _job_context_by_segment(t))
+    return TR.track_spans(t, _job_context_by_segment(t))
 
 
 def _job_context_by_segment(t: Tables) -> DataFrame:
@@ -328,22 +328,9 @@ def _job_context_by_segment(t: Tables) -> DataFrame:
     )
 
 
-def _tracks_of(t: Tables) -> Tables:
-    """Tables whose labels cover every track, for reports that do not need a class."""
-    missing = t.track.select(F.col("label_id").alias("id")).distinct().join(
-        t.label.select("id"), "id", "left_anti"
-    )
-    labels = t.label.unionByName(
-        missing.select("id", F.lit(None).cast("string").alias("name"),
-                       F.lit(None).cast("long").alias("project_id"),
-                       F.lit(None).cast("string").alias("type"))
-    )
-    return t.replace(label=labels)
-
-
 def tracks_entering_segment(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
-    return TR.tracks_entering_segment(_tracks_of(t), _job_context_by_segment(t))
+    return TR.tracks_entering_segment(t, _job_context_by_segment(t))
 
 
 def keyframes_off_live_frames(spark: SparkSession, root: str) -> DataFrame:
