@@ -23,6 +23,7 @@ from framelabels.operators.annotations import images, job_tracks, track_keyframe
 from framelabels.operators.frames import deleted_frames, expand_range, frames_in_ranges
 from framelabels.operators.jobs import job_frame_bounds
 from framelabels.operators.neighbors import DEFAULT_BLOCK, block_of, with_neighbor, with_position
+from framelabels.session import materialize
 from framelabels.sources.tables import Tables
 
 def effective_keyframes(keyframes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
@@ -304,7 +305,8 @@ def reference_track_rows(t: Tables, ctx: DataFrame, block: int = DEFAULT_BLOCK)
         .otherwise(F.lit(0))
         .cast("int")
     )
-    jobs = jobs.join(first, "job_id", "left").withColumn("seed_frame", seed)
+    # One row per job, read by every branch below: written once to the shared folder.
+    jobs = materialize(jobs.join(first, "job_id", "left").withColumn("seed_frame", seed), "loop-jobs")
 
     flagged = deleted.withColumn("ref_deleted", F.lit(True))
     kf = track_keyframes(t, jobs).join(flagged, ["data_id", "frame"], "left")

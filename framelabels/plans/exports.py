@@ -24,6 +24,7 @@ from framelabels.operators.annotations import shape_labels, track_keyframes
 from framelabels.operators.frames import deleted_frames
 from framelabels.operators.jobs import ACCEPTANCE, DEFAULT_PROJECTS, select_jobs
 from framelabels.operators.tracks import fill_tracks, reference_track_rows
+from framelabels.session import materialize
 from framelabels.sources.tables import Tables
 
 # The day the exports are run for when none is given.
@@ -51,8 +52,14 @@ def _lineage(df: DataFrame, kind: str) -> DataFrame:
 
 
 def export_rows(t: Tables, jobs: DataFrame, mode: str = "corrected") -> DataFrame:
-    """Export rows of ``jobs`` (a job context) with their lineage columns."""
+    """Export rows of ``jobs`` (a job context) with their lineage columns.
+
+    The job selection (one row per job) feeds every branch, so it is written
+    once to the shared folder and read back: it is computed once, and every
+    branch sees the same jobs even when the source is a live database.
+    """
     check_mode(mode)
+    jobs = materialize(jobs, "export-jobs")
     shapes = shape_labels(t, jobs)
     if mode == "corrected":
         deleted = deleted_frames(t.data)

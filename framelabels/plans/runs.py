@@ -30,7 +30,7 @@ from framelabels.operators.jobs import (
     select_jobs,
 )
 from framelabels.plans import exports as E
-from framelabels.session import configure, new_run_dir, shared_dir
+from framelabels.session import configure, materialize, new_run_dir, shared_dir
 from framelabels.sources import exports_io as IO
 from framelabels.sources.tables import Tables, read_tables, snapshot_tables
 
@@ -44,14 +44,8 @@ def open_tables(spark: SparkSession, root: str) -> Tables:
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to a fresh Parquet table in the shared folder and read it back.
-
-    Cuts the lineage of results that feed several outputs, so each is
-    computed once and a lost executor recomputes from the written table.
-    """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` once to the shared folder and read it back (see ``session.materialize``)."""
+    return materialize(df, purpose)
 
 
 def _catalog_location(spark: SparkSession) -> str:

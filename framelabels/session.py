@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on: UTC day arithmetic, adaptive
 # execution (runtime broadcast decisions from measured sizes, skew-join
@@ -58,3 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under :func:`shared_dir` for one run."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh Parquet table in the shared folder and read it back.
+
+    Cuts the lineage of results that feed several consumers, so each is
+    computed once and a lost executor recomputes from the written table.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
