@@ -458,6 +458,56 @@ LEFT JOIN vis vp ON vp.job_id = c.job_id AND vp.track_id = c.track_id AND vp.fra
 LEFT JOIN vis vf ON vf.job_id = c.job_id AND vf.track_id = c.track_id AND vf.frame = c.frame"""
 )
 
+_INDEX_ORDER = (
+    "job_id NULLS FIRST, kind NULLS FIRST, frame NULLS FIRST, track_id NULLS FIRST, "
+    "class NULLS FIRST, points NULLS FIRST"
+)
+
+# Rows tied on every sort key are identical, so the numbered bag is fixed.
+EXPORT_ROW_INDEX_SQL = (
+    _export_ctes(_ANY)
+    + f"""
+SELECT row_number() OVER (ORDER BY {_INDEX_ORDER}) - 1 AS row_index, file_name, class, points
+FROM lineage"""
+)
+
+# Delimited files read back: empty strings and NULLs both come back as NULL.
+WRITE_DATED_CSV_SQL = (
+    _export_ctes(_ACCEPTED)
+    + f"""
+SELECT row_number() OVER (ORDER BY {_INDEX_ORDER}) - 1 AS row_index,
+       nullif(file_name, '') AS file_name, nullif(class, '') AS class, nullif(points, '') AS points
+FROM lineage"""
+)
+WRITE_SNAPSHOT_CSV_SQL = (
+    _export_ctes(_ANY)
+    + f"""
+SELECT row_number() OVER (ORDER BY {_INDEX_ORDER}) - 1 AS row_index,
+       nullif(file_name, '') AS file_name, nullif(class, '') AS class, nullif(points, '') AS points
+FROM lineage"""
+)
+REGISTER_EXPORT_TABLES_SQL = (
+    _export_ctes(_ANY)
+    + f"""
+SELECT 'labels' AS table_name,
+       row_number() OVER (ORDER BY {_INDEX_ORDER}) - 1 AS row_index,
+       nullif(file_name, '') AS file_name, nullif(class, '') AS class, nullif(points, '') AS points
+FROM lineage WHERE stage = 'acceptance'
+UNION ALL
+SELECT 'unvalid', row_number() OVER (ORDER BY {_INDEX_ORDER}) - 1,
+       nullif(file_name, ''), nullif(class, ''), nullif(points, '')
+FROM lineage"""
+)
+
+SNAPSHOT_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
+    for name in (
+        "engine_project", "engine_label", "engine_task", "engine_data", "engine_image",
+        "engine_segment", "engine_job", "engine_labeledshape", "engine_labeledtrack",
+        "engine_trackedshape",
+    )
+)
+
 ORACLE_SQL = {
     "export_validated": EXPORT_VALIDATED_SQL,
     "export_all": EXPORT_ALL_SQL,
@@ -469,7 +519,6 @@ ORACLE_SQL = {
     "class_counts": CLASS_COUNTS_SQL,
     "images_per_class": IMAGES_PER_CLASS_SQL,
     "objects_per_image": OBJECTS_PER_IMAGE_SQL,
-    "job_export_counts": JOB_EXPORT_COUNTS_SQL,
     "unlabeled_live_frames": UNLABELED_LIVE_FRAMES_SQL,
     "job_frame_coverage": JOB_FRAME_COVERAGE_SQL,
     "job_progress_summary": JOB_PROGRESS_SUMMARY_SQL,
@@ -503,4 +552,10 @@ ORACLE_SQL = {
     "track_spans": TRACK_SPANS_SQL,
     "track_length_stats": TRACK_LENGTH_STATS_SQL,
     "track_changes": TRACK_CHANGES_SQL,
+    "job_export_counts": JOB_EXPORT_COUNTS_SQL,
+    "export_row_index": EXPORT_ROW_INDEX_SQL,
+    "write_dated_csv": WRITE_DATED_CSV_SQL,
+    "write_snapshot_csv": WRITE_SNAPSHOT_CSV_SQL,
+    "register_export_tables": REGISTER_EXPORT_TABLES_SQL,
+    "snapshot_source_tables": SNAPSHOT_SOURCE_TABLES_SQL,
 }
