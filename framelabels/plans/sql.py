@@ -508,6 +508,22 @@ SNAPSHOT_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
     )
 )
 
+MALFORMED_DELETED_FRAMES_SQL = """WITH toks AS (
+  SELECT id AS data_id, size, deleted_frames,
+         unnest(string_split(deleted_frames, ',')) AS tok,
+         generate_subscripts(string_split(deleted_frames, ','), 1) AS pos
+  FROM engine_data WHERE deleted_frames IS NOT NULL AND deleted_frames <> ''
+),
+marked AS (
+  SELECT *, coalesce(regexp_full_match(tok, '0|[1-9][0-9]*') AND TRY_CAST(tok AS BIGINT) < size, FALSE) AS clean,
+         row_number() OVER (PARTITION BY data_id, tok ORDER BY pos) AS occurrence
+  FROM toks
+)
+SELECT data_id, any_value(deleted_frames) AS deleted_frames,
+       list(tok ORDER BY CASE WHEN clean THEN 1 ELSE 0 END, pos) AS bad_tokens
+FROM marked WHERE NOT clean OR occurrence > 1
+GROUP BY data_id"""
+
 ORACLE_SQL = {
     "export_validated": EXPORT_VALIDATED_SQL,
     "export_all": EXPORT_ALL_SQL,
@@ -558,4 +574,5 @@ ORACLE_SQL = {
     "write_snapshot_csv": WRITE_SNAPSHOT_CSV_SQL,
     "register_export_tables": REGISTER_EXPORT_TABLES_SQL,
     "snapshot_source_tables": SNAPSHOT_SOURCE_TABLES_SQL,
+    "malformed_deleted_frames": MALFORMED_DELETED_FRAMES_SQL,
 }
