@@ -202,12 +202,15 @@ JOBS_IN_PROJECTS_SQL = f"""WITH {CTX_CTE.strip()}
 SELECT job_id, project_id FROM ctx
 WHERE project_id IN (32, 34) AND project_id IN (SELECT id FROM engine_project)"""
 
-ACCEPTED_JOBS_SQL = "SELECT id AS job_id, updated_date FROM engine_job WHERE stage = 'acceptance'"
+# Timestamps are returned as UTC wall-clock values without a zone, as Spark returns them.
+_UPDATED = "timezone('UTC', updated_date) AS updated_date"
 
-JOBS_UPDATED_THROUGH_SQL = f"""SELECT id AS job_id, stage, updated_date FROM engine_job
+ACCEPTED_JOBS_SQL = f"SELECT id AS job_id, {_UPDATED} FROM engine_job WHERE stage = 'acceptance'"
+
+JOBS_UPDATED_THROUGH_SQL = f"""SELECT id AS job_id, stage, {_UPDATED} FROM engine_job
 WHERE updated_date < TIMESTAMPTZ '{NEXT_DAY} 00:00:00+00'"""
 
-JOBS_UPDATED_PREVIOUS_DAY_SQL = f"""SELECT id AS job_id, stage, updated_date FROM engine_job
+JOBS_UPDATED_PREVIOUS_DAY_SQL = f"""SELECT id AS job_id, stage, {_UPDATED} FROM engine_job
 WHERE updated_date >= TIMESTAMPTZ '{PREVIOUS_DAY} 00:00:00+00'
   AND updated_date < TIMESTAMPTZ '{RUN_DAY} 00:00:00+00'"""
 
