@@ -99,3 +99,20 @@ def test_register_table_is_idempotent(spark, rows):
     again = IO.register_table(spark, "labels", root, True, database="sink_test", database_location=loc)
     assert first.count() == again.count() == 5
     assert sorted(r.row_index for r in spark.table("sink_test.labels").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_awkward_text_round_trips(spark):
+    # Made-up class names and points with delimiters, quotes, a line break and blanks.
+    awkward = [
+        (1, "shape", 0, None, "x.jpg", 'a "b", c', "1,2"),
+        (1, "shape", 1, None, "y.jpg", "line\nbreak", " 3, 4 "),
+        (1, "shape", 2, None, "z.jpg", "  padded  ", "ｃａｒ"),
+        (1, "shape", 3, None, "w.jpg", "한국어", "5" * 20000),
+    ]
+    rows = spark.createDataFrame(awkward, SCHEMA)
+    indexed = IO.with_row_index(rows)
+    dated = IO.write_dated_csv(indexed, fresh(), "2024-02-01")
+    snapshot = IO.write_snapshot_csv(indexed, os.path.join(fresh(), "all_labels.csv"))
+    want = {(i, r[4], r[5], r[6]) for i, r in enumerate(awkward)}
+    assert {tuple(r) for r in IO.read_dated_csv(spark, dated).collect()} == want
+    assert {tuple(r) for r in IO.read_snapshot_csv(spark, snapshot).collect()} == want
