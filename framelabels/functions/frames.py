@@ -43,8 +43,3 @@ def token_frame(token: Column, mode: str = "corrected") -> Column:
         t = F.regexp_replace(token, r"^\s+|\s+$", "")
         return F.when(t.rlike(DIGITS), t.try_cast("int"))
     return F.when(token.rlike(CANONICAL_INT), token.try_cast("int"))
-
-
-def date_stamp(run_date) -> str:
-    """``YYYYMMDD`` text of a run date, as used in published file names."""
-    return str(run_date).replace("-", "")[:8]

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framelabels.functions.dates import as_date, utc_midnight
 from framelabels.functions.frames import check_mode
 from framelabels.sources.tables import Tables
 
@@ -21,18 +22,9 @@ ACCEPTANCE = "acceptance"
 KNOWN_STAGES = ("annotation", "validation", "acceptance")
 
 
-def as_date(run_date) -> dt.date:
-    """Accept a ``date``, ``datetime`` or ISO text and return a ``date``."""
-    if isinstance(run_date, dt.datetime):
-        return run_date.date()
-    if isinstance(run_date, dt.date):
-        return run_date
-    return dt.date.fromisoformat(str(run_date)[:10])
-
-
 def day_start(day) -> F.Column:
-    """Midnight UTC that opens ``day`` (session time zone must be UTC)."""
-    return F.lit(dt.datetime.combine(as_date(day), dt.time())).cast("timestamp")
+    """Midnight UTC that opens ``day``."""
+    return utc_midnight(day)
 
 
 def job_context(t: Tables) -> DataFrame:

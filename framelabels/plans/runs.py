@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelabels.functions.dates import utc_day
 from framelabels.operators import frames as FR
 from framelabels.operators import quality as Q
 from framelabels.operators import stats as S
@@ -206,7 +207,7 @@ def backfill_rows(t: Tables, first_run_date=None, last_run_date=None) -> DataFra
     Without bounds the range covers every day with an update.
     """
     jobs = select_jobs(t, DEFAULT_PROJECTS, stage=ACCEPTANCE).withColumn(
-        "run_date", F.date_add(F.to_date("updated_date"), 1)
+        "run_date", F.date_add(utc_day(F.col("updated_date")), 1)
     ).where(F.col("run_date").isNotNull())
     if first_run_date is not None:
         jobs = jobs.where(F.col("run_date") >= F.lit(as_date(first_run_date)))

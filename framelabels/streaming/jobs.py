@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark import cloudpickle
 
+from framelabels.functions.dates import utc_day
 from framelabels.operators.annotations import images, job_tracks
 from framelabels.operators.frames import deleted_frames, expand_range
 from framelabels.operators.jobs import ACCEPTANCE, DEFAULT_PROJECTS, job_context, select_jobs
@@ -98,7 +99,7 @@ def job_updates_daily(jobs: DataFrame) -> DataFrame:
     """Running count of job rows per UTC day and stage (no watermark: late rows count)."""
     return (
         jobs.where(F.col("updated_date").isNotNull())
-        .groupBy(F.to_date("updated_date").alias("day"), "stage")
+        .groupBy(utc_day(F.col("updated_date")).alias("day"), "stage")
         .agg(F.count(F.lit(1)).cast("long").alias("jobs"))
     )
 
@@ -191,7 +192,7 @@ def closed_day_jobs(jobs: DataFrame, delay: str = "1 day") -> DataFrame:
         jobs.withWatermark("updated_date", delay)
         .groupBy(F.window("updated_date", "1 day").alias("day_window"), *keys)
         .agg(F.max("updated_date").alias("updated_date"))
-        .select(F.to_date(F.col("day_window.start")).alias("day"), *TABLE_SCHEMAS["engine_job"].names)
+        .select(utc_day(F.col("day_window.start")).alias("day"), *TABLE_SCHEMAS["engine_job"].names)
     )
 
 
