@@ -98,3 +98,17 @@ def test_previous_live_frame_bridges_deleted_runs(spark):
     got = sorted(tuple(r) for r in previous_live_frame(job_live_frames(t)).select(
         "job_id", "frame", "previous_frame").collect())
     assert got == [(1, 1, None), (1, 4, 1), (1, 5, 4), (1, 7, 5)]
+
+
+@pytest.mark.parametrize("block", [1, 4, 4096])
+def test_frames_in_ranges_matches_brute_force(spark, block):
+    from framelabels.operators.frames import frames_in_ranges
+
+    rng = random.Random(block)
+    ranges = [(j, rng.randint(0, 3), rng.randint(0, 40), rng.randint(-2, 45)) for j in range(25)]
+    points = [(k, f) for k in range(4) for f in rng.sample(range(-3, 50), 20)]
+    r = spark.createDataFrame(ranges, "job int, key int, lo int, hi int")
+    p = spark.createDataFrame(points, "key int, frame int")
+    got = sorted(tuple(x) for x in frames_in_ranges(r, p, "key", "lo", "hi", block=block).select("job", "frame").collect())
+    want = sorted((j, f) for j, k, lo, hi in ranges for kk, f in points if kk == k and lo <= f <= hi)
+    assert got == want
