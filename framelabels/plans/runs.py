@@ -50,6 +50,7 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def _catalog_location(spark: SparkSession) -> str:
+    """Folder of the export catalog database under the shared folder."""
     return f"{shared_dir(spark)}/catalog/{IO.EXPORT_DATABASE}.db"
 
 
@@ -240,50 +241,60 @@ def snapshot_source_tables(spark: SparkSession, root: str, target: str | None =
 
 
 def jobs_in_projects(spark: SparkSession, root: str, project_ids=DEFAULT_PROJECTS) -> DataFrame:
+    """Jobs whose task is in a listed project that has a project row, with that project."""
     return select_jobs(open_tables(spark, root), project_ids).select("job_id", "project_id")
 
 
 def accepted_jobs(spark: SparkSession, root: str, stage: str = ACCEPTANCE) -> DataFrame:
+    """Jobs whose stage equals ``stage`` exactly (case, blanks and Unicode form count)."""
     t = open_tables(spark, root)
     jobs = t.job.select(F.col("id").alias("job_id"), "stage", "updated_date")
     return jobs_in_stage(jobs, stage).select("job_id", "updated_date")
 
 
 def jobs_updated_through(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Jobs last updated before the end of the run day (UTC); NULL times never qualify."""
     t = open_tables(spark, root)
     jobs = t.job.select(F.col("id").alias("job_id"), "stage", "updated_date")
     return _through(jobs, run_date)
 
 
 def jobs_updated_previous_day(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Jobs updated during the UTC day before ``run_date`` (half-open), the incremental pick."""
     t = open_tables(spark, root)
     jobs = t.job.select(F.col("id").alias("job_id"), "stage", "updated_date")
     return _previous_day(jobs, run_date)
 
 
 def job_context(spark: SparkSession, root: str) -> DataFrame:
+    """Every resolvable job with its segment, task, project, media item and frame range."""
     return _job_context(open_tables(spark, root)).select(
         "job_id", "segment_id", "task_id", "project_id", "data_id", "start_frame", "stop_frame"
     )
 
 
 def deleted_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct frames each media item marks as deleted (tokens trimmed, decimal integers only)."""
     return FR.deleted_frames(open_tables(spark, root).data)
 
 
 def job_frame_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """The inclusive frame range of each job, from its own segment."""
     return _job_frame_bounds(open_tables(spark, root))
 
 
 def job_live_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Each job's segment frames minus its media item's deleted frames."""
     return FR.job_live_frames(open_tables(spark, root))
 
 
 def previous_live_frame(spark: SparkSession, root: str) -> DataFrame:
+    """For each live frame, the job's previous live frame, bridging deleted runs."""
     return FR.previous_live_frame(job_live_frames(spark, root))
 
 
 def job_frame_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The image path of every frame in each job's segment range that has an image."""
     return FR.job_frame_paths(open_tables(spark, root))
 
 
@@ -291,11 +302,13 @@ def job_frame_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shape_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every shape of a resolvable job with its image path and class name."""
     t = open_tables(spark, root)
     return _shape_labels(t, _job_context(t)).select("job_id", "frame", "file_name", "class", "points")
 
 
 def track_keyframes(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored keyframe with its image path, the track's class and its outside flag."""
     t = open_tables(spark, root)
     return _track_keyframes(t, _job_context(t)).select(
         "job_id", "track_id", "frame", "file_name", "class", "points", "outside"
@@ -303,6 +316,7 @@ def track_keyframes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Track rows of every resolvable job: each live frame where a track is visible, with its points."""
     t = open_tables(spark, root)
     return TR.fill_tracks(t, _job_context(t)).select(
         "job_id", "track_id", "frame", "file_name", "class", "points"
@@ -310,6 +324,7 @@ def fill_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def track_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Maximal runs of segment frames in which each track is visible (deleted frames ignored)."""
     t = open_tables(spark, root)
     return TR.track_spans(t, _job_context_by_segment(t))
 
@@ -324,15 +339,18 @@ def _job_context_by_segment(t: Tables) -> DataFrame:
 
 
 def tracks_entering_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks visible at their job's first frame because of a keyframe stored before it."""
     t = open_tables(spark, root)
     return TR.tracks_entering_segment(t, _job_context_by_segment(t))
 
 
 def keyframes_off_live_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Keyframes on frames their job never exports: before, after or deleted."""
     return Q.keyframes_off_live_frames(open_tables(spark, root))
 
 
 def track_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per live frame, tracks that appear, move, carry over or end, matched by track id."""
     t = open_tables(spark, root)
     ctx = _job_context(t)
     live = FR.previous_live_frame(FR.job_live_frames(t, ctx))
@@ -340,10 +358,12 @@ def track_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyframes_by_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Per job and frame, the sorted track ids of the keyframe rows stored there."""
     return Q.keyframes_by_frame(open_tables(spark, root))
 
 
 def track_length_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per track: stored keyframes, visible live frames, first and last of them."""
     t = open_tables(spark, root)
     return TR.track_length_stats(t, _job_context(t))
 
@@ -352,6 +372,7 @@ def track_length_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and dangling references per table and link, to vet a snapshot before export."""
     return Q.link_integrity_report(open_tables(spark, root))
 
 
@@ -366,34 +387,42 @@ def quarantine_unresolvable_annotations(
 
 
 def annotations_on_deleted_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Shapes and keyframes stored on frames their media item marks as deleted."""
     return Q.annotations_on_deleted_frames(open_tables(spark, root))
 
 
 def shapes_outside_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Shapes whose frame lies outside their job's segment range."""
     return Q.shapes_outside_segment(open_tables(spark, root))
 
 
 def repeated_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Shape rows stored more than once, with their number of copies."""
     return Q.repeated_shapes(open_tables(spark, root))
 
 
 def conflicting_keyframes(spark: SparkSession, root: str) -> DataFrame:
+    """Track frames holding several keyframe rows: repeats versus conflicting geometry."""
     return Q.conflicting_keyframes(open_tables(spark, root))
 
 
 def malformed_deleted_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Media items whose deleted-frame text holds unclean or repeated tokens."""
     return Q.malformed_deleted_frames(open_tables(spark, root))
 
 
 def job_segment_id_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs whose id differs from their segment id, and what segment carries the job's id."""
     return Q.job_segment_id_mismatch(open_tables(spark, root))
 
 
 def label_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Class names equal after Unicode compatibility form, case folding and blank cleanup."""
     return Q.label_name_variants(open_tables(spark, root))
 
 
 def unknown_stage_values(spark: SparkSession, root: str) -> DataFrame:
+    """Stage values other than annotation, validation and acceptance, with job counts."""
     return Q.unknown_stage_values(open_tables(spark, root))
 
 
@@ -401,22 +430,27 @@ def unknown_stage_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct images per project, class and kind of the all-stage export."""
     return S.class_counts(E.all_stage_rows(open_tables(spark, root)))
 
 
 def images_per_class(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct images and rows per class of the accepted export."""
     return S.images_per_class(E.validated_rows(open_tables(spark, root)))
 
 
 def approx_images_per_class(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct images per class of the all-stage export."""
     return S.approx_images_per_class(E.all_stage_rows(open_tables(spark, root)))
 
 
 def approx_objects_per_image_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles and exact maximum of rows per image, per project."""
     return S.approx_objects_per_image_quantiles(E.all_stage_rows(open_tables(spark, root)))
 
 
 def job_progress_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs, live frames, shapes and tracks per project and stage, to monitor progress."""
     t = open_tables(spark, root)
     return S.job_progress_summary(t, _job_context(t))
 
@@ -427,20 +461,24 @@ def job_export_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def objects_per_image(spark: SparkSession, root: str) -> DataFrame:
+    """Shape and track rows on each image of the accepted export, per job."""
     return S.objects_per_image(E.validated_rows(open_tables(spark, root)))
 
 
 def job_frame_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per job of the all-stage export: live frames, labelled live frames and their share."""
     t = open_tables(spark, root)
     jobs = select_jobs(t, DEFAULT_PROJECTS)
     return S.job_frame_coverage(t, jobs, E.export_rows(t, jobs))
 
 
 def unlabeled_live_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Live frames with an image but no exported object in accepted jobs (negative examples)."""
     t = open_tables(spark, root)
     jobs = select_jobs(t, DEFAULT_PROJECTS, stage=ACCEPTANCE)
     return S.unlabeled_live_frames(t, jobs, E.export_rows(t, jobs))
 
 
 def daily_job_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs updated per UTC day and verbatim stage."""
     return S.daily_job_updates(open_tables(spark, root).job)
