@@ -185,7 +185,10 @@ DAILY_EXPORT_SCHEMA = T.StructType(
 def closed_day_jobs(jobs: DataFrame, delay: str = "1 day") -> DataFrame:
     """Job rows per UTC day, released once event time passes the day by ``delay``.
 
-    Rows arriving after their day closed are dropped by the watermark.
+    Rows arriving after their day closed are dropped by the watermark.  Spark
+    judges late rows against the previous micro-batch's watermark, so rows in
+    the very batch that follows the watermark's advance may still be released;
+    from the next batch on they are dropped.
     """
     keys = [c for c in TABLE_SCHEMAS["engine_job"].names if c != "updated_date"]
     return (

@@ -88,3 +88,45 @@ def test_watermarked_daily_export_is_within_the_accepted_export(spark, source):
         read_tables(spark, source).job.select(F.col("id").alias("job_id"), "updated_date"), "job_id"
     ).where(F.to_date("updated_date") != F.col("day"))
     assert days.count() == 0
+
+
+def test_watermark_drops_days_closed_before_their_rows_arrive(spark, source):
+    import datetime as dt
+
+    folder = tempfile.mkdtemp(prefix="framelabels-stream-")
+    for f in glob.glob(os.path.join(source, "engine_*.parquet")):
+        if not f.endswith("engine_job.parquet"):
+            shutil.copy(f, folder)
+    jobs = spark.read.parquet(os.path.join(source, "engine_job.parquet"))
+    cut = dt.datetime(2024, 7, 1)
+    staged = os.path.join(tempfile.mkdtemp(prefix="framelabels-stream-parts-"), "jobs")
+    jobs.withColumn("_late", F.col("updated_date") < F.lit(cut)).write.partitionBy("_late").parquet(staged)
+    empty = os.path.join(tempfile.mkdtemp(prefix="framelabels-stream-empty-"), "jobs")
+    jobs.limit(0).coalesce(1).write.parquet(empty)
+    # Later updates arrive first, then a trigger with no rows, then the earlier updates,
+    # which find their days closed (Spark judges late rows by the previous batch's watermark).
+    arrivals = [
+        glob.glob(os.path.join(staged, "_late=false", "*.parquet"))[0],
+        glob.glob(os.path.join(empty, "*.parquet"))[0],
+        glob.glob(os.path.join(staged, "_late=true", "*.parquet"))[0],
+    ]
+    for n, part in enumerate(arrivals):
+        target = os.path.join(folder, f"engine_job-{n}.parquet")
+        shutil.copy(part, target)
+        os.utime(target, (1_700_000_000 + n * 100, 1_700_000_000 + n * 100))
+    got = S.run_daily_export_watermarked(spark, folder)
+    accepted = E.validated_rows(read_tables(spark, source)).select("job_id").distinct()
+    times = jobs.select(F.col("id").alias("job_id"), "updated_date").join(accepted, "job_id")
+    early = {r.job_id for r in times.where(F.col("updated_date") < F.lit(cut)).collect()}
+    latest = times.agg(F.max("updated_date")).first()[0]
+    closed = {
+        r.job_id
+        for r in times.where(
+            (F.col("updated_date") >= F.lit(cut))
+            & (F.to_date("updated_date") <= F.lit((latest - dt.timedelta(days=2)).date()))
+        ).collect()
+    }
+    emitted = {r.job_id for r in got.select("job_id").distinct().collect()}
+    assert early and closed
+    assert not emitted & early
+    assert closed <= emitted
