@@ -70,14 +70,18 @@ def groups(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprint of every word of ``texts``, and the number of words of each text."""
+def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of ``texts``, where words start and stop in them, and the number of words of each text."""
     buffer = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    space = SPACES[buffer]
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], space])))
-    starts, stops = edges[::2], edges[1::2]
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], SPACES[buffer]])))
     text_ends = np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts)))
-    counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    counts = np.diff(np.searchsorted(edges[::2], text_ends), prepend=0)
+    return buffer, edges[::2], edges[1::2], counts
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprint of every word of ``texts``, and the number of words of each text."""
+    buffer, starts, stops, counts = word_spans(texts)
     return span_hashes(byte_values(buffer), starts, stops), counts
 
 
