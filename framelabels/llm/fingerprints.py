@@ -127,8 +127,7 @@ def _settle(prints, ids, earlier):
         lowest = ids[first][np.cumsum(new) - 1]
         known, ask = ids > lowest, new
     else:
-        last = np.append(first[1:], len(ids)) - 1
-        known = (ids[first] != ids[last])[np.cumsum(new) - 1]
+        known = (np.diff(np.append(first, len(ids))) > 1)[np.cumsum(new) - 1]
         ask = new
     return prints, ids, known, ask
 
@@ -138,7 +137,7 @@ def repeated(
     prints_of: Callable[[pd.DataFrame], Iterator[tuple[np.ndarray, np.ndarray]]],
     earlier: bool = False,
 ) -> DataFrame:
-    """Per id, the fingerprints that also occur under another id.
+    """Per id, the fingerprints that occur more than once in the whole corpus.
 
     ``prints_of`` turns a batch of ``frame`` into arrays (ids, fingerprints).
     With ``earlier`` only occurrences under a smaller id count.  Returns
@@ -184,7 +183,7 @@ def repeated(
             if earlier:
                 found = i > i[first][run]
             else:
-                several = np.logical_or.reduceat(r, first) | (i[first] != i[np.append(first[1:], len(i)) - 1])
+                several = np.logical_or.reduceat(r, first) | (np.diff(np.append(first, len(i))) > 1)
                 found = several[run] & ~r
             prints, ids = np.concatenate([prints, p[found]]), np.concatenate([ids, i[found]])
         order = np.argsort(ids, kind="stable")
