@@ -103,8 +103,8 @@ def job_frame_paths(t: Tables, ctx: DataFrame | None = None) -> DataFrame:
     from framelabels.operators.jobs import job_context
 
     ctx = job_context(t) if ctx is None else ctx
-    frames = expand_range(
-        ctx.select("job_id", "data_id", "start_frame", "stop_frame"), "start_frame", "stop_frame"
-    )
+    ranges = ctx.select("job_id", "data_id", "start_frame", "stop_frame")
     images = t.image.select("data_id", "frame", F.col("path").alias("file_name"))
-    return frames.join(images, ["data_id", "frame"]).select("job_id", "frame", "file_name")
+    return frames_in_ranges(ranges, images, "data_id", "start_frame", "stop_frame").select(
+        "job_id", "frame", "file_name"
+    )

@@ -10,8 +10,8 @@ keyframe -- a step function, not an interpolation.
 Plan shape: keyframes are shuffled once by ``(track_id, frame block)``,
 collapsed to one row per ``(track, frame)``, given the next effective frame
 by a block-stitched ``lead`` (no single task ever holds a whole track), and
-only then expanded to frames.  The expansion is joined to deleted frames and
-images on ``(data_id, frame)``, which spreads one long video over all tasks.
+only then expanded to frames.  Ranges meet the live images of their media item
+by ``(data_id, frame block)``, which spreads one long video over all tasks.
 """
 
 from __future__ import annotations
@@ -47,22 +47,9 @@ def effective_keyframes(keyframes: DataFrame, block: int = DEFAULT_BLOCK) -> Dat
     ).drop("_blk")
 
 
-# Largest number of selected track ids broadcast to filter keyframes before their shuffle
-# (8 bytes each, well under executor memory).
-MAX_BROADCAST_TRACKS = 2_000_000
-
-
-def selected_keyframes(keyframes: DataFrame, tracks: DataFrame, limit: int = MAX_BROADCAST_TRACKS) -> DataFrame:
-    """Keyframes of ``tracks`` only, when the track-id list is proven small.
-
-    A selective export (one day's jobs) then shuffles only its own keyframes.
-    The size is checked by counting the ids; above ``limit`` the keyframes are
-    left whole and the later join on ``track_id`` does the filtering.
-    """
-    ids = tracks.select("track_id").distinct()
-    if ids.count() > limit:
-        return keyframes
-    return keyframes.join(F.broadcast(ids), "track_id", "left_semi")
+# Frames of a block in which visible ranges meet images; near the usual length of a range, so
+# that a short one meets few images beyond its own.
+FILL_BLOCK = 64
 
 
 def track_states(
@@ -81,7 +68,9 @@ def track_states(
     visible, next_frame``.
     """
     tracks = job_tracks(t, ctx, require_label)
-    keyframes = selected_keyframes(t.keyframe, tracks) if selective else t.keyframe
+    keyframes = t.keyframe
+    if selective:
+        keyframes = keyframes.join(tracks.select("track_id"), "track_id", "left_semi")
     return effective_keyframes(keyframes, block).join(tracks, "track_id")
 
 
@@ -99,7 +88,7 @@ def visible_ranges(states: DataFrame) -> DataFrame:
 
 
 def visible_frames(
-    t: Tables, ctx: DataFrame, deleted: DataFrame | None = None, selective: bool = False
+    t: Tables, ctx: DataFrame, deleted: DataFrame | None = None, require_label: bool = True
 ) -> DataFrame:
     """One row per track and live frame where it is visible (no image needed).
 
@@ -107,7 +96,7 @@ def visible_frames(
     ``key_frame`` (the state's keyframe frame) and ``visible``.
     """
     deleted = deleted_frames(t.data) if deleted is None else deleted
-    ranges = visible_ranges(track_states(t, ctx, selective=selective)).withColumnRenamed(
+    ranges = visible_ranges(track_states(t, ctx, require_label=require_label)).withColumnRenamed(
         "frame", "key_frame"
     )
     frames = expand_range(ranges, "lo", "hi", "frame").drop("lo", "hi", "next_frame")
@@ -120,13 +109,17 @@ def fill_tracks(
     """Track rows of an export: one per track, live frame and visible point set.
 
     A row needs the frame's image; its ``file_name`` is that image's path.
+    Live images are joined to the visible ranges before these are expanded, so
+    points cross the network once per range and block, not once per frame.
     Columns: ``ctx`` columns, ``track_id, frame, file_name, class, points``.
     """
-    frames = visible_frames(t, ctx, deleted, selective)
+    deleted = deleted_frames(t.data) if deleted is None else deleted
+    live = images(t).join(deleted, ["data_id", "frame"], "left_anti")
+    ranges = visible_ranges(track_states(t, ctx, selective=selective)).drop("frame", "next_frame")
     return (
-        frames.join(images(t), ["data_id", "frame"])
+        frames_in_ranges(ranges, live, "data_id", "lo", "hi", block=FILL_BLOCK)
         .withColumn("points", F.explode("visible"))
-        .drop("visible", "key_frame")
+        .drop("visible", "lo", "hi")
     )
 
 
@@ -190,7 +183,7 @@ def track_changes(t: Tables, ctx: DataFrame, live: DataFrame) -> DataFrame:
     frames = live.select(
         "job_id", "frame", F.col("previous_frame").isNotNull().alias("has_previous")
     ).join(following, ["job_id", "frame"], "left")
-    vis = visible_frames(t, ctx).select("job_id", "track_id", "frame", "key_frame")
+    vis = visible_frames(t, ctx, require_label=False).select("job_id", "track_id", "frame", "key_frame")
     roles = vis.join(frames, ["job_id", "frame"]).select(
         "job_id",
         "track_id",

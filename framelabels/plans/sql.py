@@ -335,7 +335,7 @@ SELECT * FROM r WHERE reason IS NOT NULL"""
 
 JOB_SEGMENT_ID_MISMATCH_SQL = """SELECT j.id AS job_id, j.segment_id,
        s1.id IS NOT NULL AS id_is_segment,
-       CASE WHEN s1.id IS NOT NULL AND s2.id IS NOT NULL THEN s1.task_id = s2.task_id END AS same_task
+       CASE WHEN s1.task_id = s2.task_id THEN TRUE END AS same_task
 FROM engine_job j
 LEFT JOIN engine_segment s1 ON s1.id = j.id
 LEFT JOIN engine_segment s2 ON s2.id = j.segment_id

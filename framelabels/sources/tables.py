@@ -60,6 +60,10 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
     return _bundle({name: read_table(spark, root, name) for name in TABLE_NAMES})
 
 
+# Rows a database hands over at a time; without it some drivers hold a whole partition in memory.
+FETCH_ROWS = "10000"
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -74,7 +78,7 @@ def read_jdbc_table(
     executor reads a contiguous id range and no single connection carries the
     whole table.  Columns are cast to the declared types.
     """
-    props = dict(properties or {})
+    props = {"fetchsize": FETCH_ROWS, **(properties or {})}
     table = f"{schema}.{name}" if schema else name
     column = SPLIT_COLUMNS[name]
     bounds = spark.read.jdbc(
