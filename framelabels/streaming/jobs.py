@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from typing import Any
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,18 +36,17 @@ from framelabels.sources.tables import Tables, read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream table ``name`` from the files ``<name>.parquet`` and ``<name>-*.parquet`` in ``root``.
+def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream table ``name`` from ``<name>.parquet`` and ``<name>-*.parquet`` in ``root``.
 
-    New rows arrive as new ``<name>-<n>.parquet`` files; each trigger takes
-    ``files_per_trigger`` files in arrival order.
+    Each may be a file or a folder of files.  New rows arrive as new
+    ``<name>-<n>.parquet``; a trigger takes all that have arrived, or
+    ``files_per_trigger`` of them in arrival order.
     """
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", "{%s.parquet,%s-*.parquet}" % (name, name))
-        .parquet(root)
-    )
+    stream = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet("%s/{%s.parquet,%s-*.parquet}" % (root.rstrip("/"), name, name))
 
 
 def static_tables(spark: SparkSession, root: str, streamed: str) -> Tables:
@@ -80,7 +80,9 @@ def _drain(stream: DataFrame, mode: str, target: str, checkpoint: str, build=Non
 def _read_batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.parquet(target)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema.add("batch_id", T.IntegerType()))
 
 
@@ -160,7 +162,8 @@ def run_accepted_export(
     t = static_tables(spark, root, "engine_job")
     target = target or new_run_dir(spark, "stream-export")
     checkpoint = checkpoint or new_run_dir(spark, "stream-export-checkpoint")
-    jobs = table_stream(spark, root, "engine_job").dropDuplicates(["id"])
+    # A job may arrive in earlier stages first, so only accepted rows count as deliveries.
+    jobs = table_stream(spark, root, "engine_job").where(F.col("stage") == ACCEPTANCE).dropDuplicates(["id"])
 
     def build(batch: DataFrame) -> DataFrame:
         return _export_jobs(t, batch).select("job_id", "file_name", "class", "points")
@@ -200,7 +203,11 @@ def closed_day_jobs(jobs: DataFrame, delay: str = "1 day") -> DataFrame:
 
 
 def run_daily_export_watermarked(
-    spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per closed UTC day, the export rows of accepted jobs updated that day."""
     configure(spark)
@@ -213,7 +220,7 @@ def run_daily_export_watermarked(
         days = batch.select(F.col("id").alias("job_id"), "day")
         return rows.join(days, "job_id").select(*DAILY_EXPORT_SCHEMA.names)
 
-    stream = closed_day_jobs(table_stream(spark, root, "engine_job"))
+    stream = closed_day_jobs(table_stream(spark, root, "engine_job", files_per_trigger))
     _drain(stream, "append", target, checkpoint, build)
     return _read_batches(spark, target, DAILY_EXPORT_SCHEMA).select(*DAILY_EXPORT_SCHEMA.names)
 

@@ -114,7 +114,7 @@ def test_watermark_drops_days_closed_before_their_rows_arrive(spark, source):
         target = os.path.join(folder, f"engine_job-{n}.parquet")
         shutil.copy(part, target)
         os.utime(target, (1_700_000_000 + n * 100, 1_700_000_000 + n * 100))
-    got = S.run_daily_export_watermarked(spark, folder)
+    got = S.run_daily_export_watermarked(spark, folder, files_per_trigger=1)
     accepted = E.validated_rows(read_tables(spark, source)).select("job_id").distinct()
     times = jobs.select(F.col("id").alias("job_id"), "updated_date").join(accepted, "job_id")
     early = {r.job_id for r in times.where(F.col("updated_date") < F.lit(cut)).collect()}
@@ -130,3 +130,17 @@ def test_watermark_drops_days_closed_before_their_rows_arrive(spark, source):
     assert early and closed
     assert not emitted & early
     assert closed <= emitted
+
+
+def test_jobs_accepted_after_an_earlier_stage_and_folders(spark, data_root):
+    """A job's row in an earlier stage doesn't hide its acceptance; tables may be folders."""
+    source = os.path.join(data_root, "sf0.001")
+    with tempfile.TemporaryDirectory() as folder:
+        for name in os.listdir(source):
+            if name.startswith("engine_") and name != "engine_job.parquet":
+                os.symlink(os.path.join(source, name), os.path.join(folder, name))
+        jobs = spark.read.parquet(os.path.join(source, "engine_job.parquet"))
+        jobs.withColumn("stage", F.lit("annotation")).write.parquet(os.path.join(folder, "engine_job.parquet"))
+        jobs.write.parquet(os.path.join(folder, "engine_job-1.parquet"))
+        got = S.run_accepted_export(spark, folder).count()
+    assert got == E.validated_rows(read_tables(spark, source)).count() > 0
