@@ -109,7 +109,7 @@ def export_validated_incremental(
     t = open_tables(spark, root)
     indexed = IO.with_row_index(E.incremental_rows(t, run_date))
     publish_root = publish_root or new_run_dir(spark, "incremental")
-    IO.write_dated_csv(indexed, publish_root, run_date, mode="overwrite")
+    IO.write_dated_csv(indexed, publish_root, run_date, replace=True)
     return E.export_columns(indexed)
 
 
@@ -164,9 +164,10 @@ def run_daily(
 ) -> DataFrame:
     """One daily run: the dated accepted file (replacing the same day) and the
     all-stage snapshot, both registered.  Returns ``(output, rows)``."""
-    validated = IO.with_row_index(E.validated_rows(t))
-    all_rows = IO.with_row_index(E.all_stage_rows(t))
-    IO.write_dated_csv(validated, publish_root, run_date, mode="overwrite")
+    rows = materialize(E.all_stage_rows(t), "daily-rows")
+    validated = IO.with_row_index(rows.where(F.col("stage") == ACCEPTANCE))
+    all_rows = IO.with_row_index(rows)
+    IO.write_dated_csv(validated, publish_root, run_date, replace=True)
     IO.write_snapshot_csv(all_rows, snapshot_path)
     loc = _catalog_location(spark)
     IO.register_table(spark, "labels", publish_root, True, database_location=loc)
@@ -226,7 +227,9 @@ def daily_export_backfill(
     t = open_tables(spark, root)
     target = target or new_run_dir(spark, "backfill")
     IO.replace_dates(
-        backfill_rows(t, first_run_date, last_run_date).select("run_date", *E.EXPORT_COLUMNS), target
+        backfill_rows(t, first_run_date, last_run_date).select("run_date", *E.EXPORT_COLUMNS),
+        target,
+        between=tuple(None if d is None else as_date(d) for d in (first_run_date, last_run_date)),
     )
     return IO.read_dates(spark, target).select("run_date", *E.EXPORT_COLUMNS)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Used for checkpoints, streaming state and staged tables.  When the setting
-    is absent and Spark runs in local mode, a fresh folder under the system
-    temporary directory is created and registered as the checkpoint folder; on
+    is absent and Spark runs in local mode, a fresh folder in the session's
+    warehouse is created and registered as the checkpoint folder; on
     a cluster the setting is required, since a machine-local folder would not
     be visible to other executors.
     """
@@ -49,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
         )
-    value = tempfile.mkdtemp(prefix="framelabels-")
+    value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_framelabels-{uuid.uuid4().hex[:12]}"
     spark.sparkContext.setCheckpointDir(value)
     spark.conf.set("spark.checkpoint.dir", value)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

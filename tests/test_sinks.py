@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from framelabels.sources import exports_io as IO
@@ -60,7 +59,7 @@ def test_existing_day_is_refused_and_kept(spark, rows):
     indexed = IO.with_row_index(rows)
     IO.write_dated_csv(indexed, root, "2024-01-05")
     IO.write_dated_csv(indexed, root, "2024-01-06")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         IO.write_dated_csv(indexed.limit(1), root, "2024-01-06")
     days = IO.read_published_days(spark, root).groupBy("run_date").count().collect()
     assert {(r.run_date, r["count"]) for r in days} == {(dt.date(2024, 1, 5), 5), (dt.date(2024, 1, 6), 5)}
@@ -91,6 +90,30 @@ def test_replace_dates_survives_a_stopped_run(spark, rows):
     assert counts == {day1: 5, day2: 2}
 
 
+def test_stopped_writes_change_nothing_and_can_be_repeated(spark, rows):
+    root = fresh()
+    indexed = IO.with_row_index(rows)
+    stopped = indexed.withColumn("class", F.raise_error(F.lit("stop")).cast("string"))
+    with pytest.raises(Exception, match="stop"):
+        IO.write_dated_csv(stopped, root, "2024-01-06")
+    IO.write_dated_csv(indexed, root, "2024-01-06")
+    with pytest.raises(Exception, match="stop"):
+        IO.write_dated_csv(stopped, root, "2024-01-06", replace=True)
+    assert IO.read_published_days(spark, root).count() == 5
+    IO.write_dated_csv(indexed.limit(2), root, "2024-01-06", replace=True)
+    assert IO.read_published_days(spark, root).count() == 2
+
+
+def test_dates_without_rows_are_emptied(spark, rows):
+    root, days = fresh(), [dt.date(2024, 1, d) for d in (5, 6, 7)]
+    base = rows.select("file_name", "class", "points")
+    for day in days:
+        IO.replace_dates(base.withColumn("run_date", F.lit(day)), root, (day, day))
+    IO.replace_dates(base.limit(1).withColumn("run_date", F.lit(days[0])), root, (days[0], days[1]))
+    counts = {r.run_date: r["count"] for r in IO.read_dates(spark, root).groupBy("run_date").count().collect()}
+    assert counts == {days[0]: 1, days[2]: 5}
+
+
 def test_register_table_is_idempotent(spark, rows):
     root = fresh()
     IO.write_dated_csv(IO.with_row_index(rows), root, "2024-01-06")
