@@ -124,7 +124,11 @@ def fit(docs: DataFrame) -> Model:
 
     def count(batches):
         for batch in batches:
-            hashes, groups, _ = tokens(fp.as_bytes(batch.text))
+            texts = fp.as_bytes(batch.text)
+            parts = [tokens(texts[a:b])[:2] for a, b in fp.groups(texts)]
+            if not parts:
+                continue
+            hashes, groups = (np.concatenate(x) for x in zip(*parts, strict=True))
             found, first, times = np.unique(hashes, return_index=True, return_counts=True)
             yield pd.DataFrame({"word": found.view(np.int64), "letters": groups[first], "n": times})
 
@@ -157,9 +161,11 @@ def fit(docs: DataFrame) -> Model:
     def triples(batches):
         seen = np.zeros(CLASSES**3, np.int64)
         for batch in batches:
-            hashes, groups, counts = tokens(fp.as_bytes(batch.text))
-            classes, _ = shared.value.classes(hashes, groups)
-            seen += np.bincount(contexts(classes, counts) * CLASSES + classes, minlength=CLASSES**3)
+            texts = fp.as_bytes(batch.text)
+            for a, b in fp.groups(texts):
+                hashes, groups, counts = tokens(texts[a:b])
+                classes, _ = shared.value.classes(hashes, groups)
+                np.add.at(seen, contexts(classes, counts) * CLASSES + classes, 1)
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"triple": found, "n": seen[found]})
 
