@@ -9,8 +9,6 @@ place in both.  Only around shared anchors are whole windows compared.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
