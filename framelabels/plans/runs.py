@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelabels.functions.dates import utc_day
+from framelabels.operators import changes as C
 from framelabels.operators import frames as FR
 from framelabels.operators import quality as Q
 from framelabels.operators import stats as S
 from framelabels.operators import tracks as TR
 from framelabels.operators.annotations import shape_labels as _shape_labels
 from framelabels.operators.annotations import track_keyframes as _track_keyframes
+from framelabels.operators.geometry import geometry_check
 from framelabels.operators.jobs import (
     ACCEPTANCE,
     DEFAULT_PROJECTS,
@@ -33,7 +35,7 @@ from framelabels.operators.jobs import (
 from framelabels.plans import exports as E
 from framelabels.session import configure, materialize, new_run_dir, shared_dir
 from framelabels.sources import exports_io as IO
-from framelabels.sources.tables import Tables, read_tables, snapshot_tables
+from framelabels.sources.tables import Tables, read_job_changes, read_tables, snapshot_tables
 
 DEFAULT_RUN_DATE = E.DEFAULT_RUN_DATE
 
@@ -389,6 +391,14 @@ def quarantine_unresolvable_annotations(
     return spark.read.parquet(target)
 
 
+def annotation_geometry_check(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Shapes and keyframes with impossible coordinates, written to their own table and read back."""
+    t = open_tables(spark, root)
+    target = target or new_run_dir(spark, "bad-geometry")
+    geometry_check(t).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def annotations_on_deleted_frames(spark: SparkSession, root: str) -> DataFrame:
     """Shapes and keyframes stored on frames their media item marks as deleted."""
     return Q.annotations_on_deleted_frames(open_tables(spark, root))
@@ -485,3 +495,37 @@ def unlabeled_live_frames(spark: SparkSession, root: str) -> DataFrame:
 def daily_job_updates(spark: SparkSession, root: str) -> DataFrame:
     """Jobs updated per UTC day and verbatim stage."""
     return S.daily_job_updates(open_tables(spark, root).job)
+
+
+# --- reports from the log of job changes ---------------------------------------------
+
+
+def review_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Per project, how long jobs take to be accepted and how many are sent back."""
+    t = open_tables(spark, root)
+    return C.review_turnaround(C.changes_of_jobs(read_job_changes(spark, root), _job_context(t)))
+
+
+def daily_stage_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs standing in each stage at the end of every day, per project."""
+    t = open_tables(spark, root)
+    return C.stage_backlog(C.changes_of_jobs(read_job_changes(spark, root), _job_context(t)))
+
+
+def daily_dataset_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Jobs that entered, left or were revised in the accepted dataset, per day, with their row counts.
+
+    Writes each day's rows of added and replaced jobs to ``rows`` and its
+    withdrawn job ids to ``removed`` under ``target``, partitioned by day.
+    """
+    t = open_tables(spark, root)
+    target = target or new_run_dir(spark, "dataset-changes")
+    jobs = select_jobs(t, DEFAULT_PROJECTS)
+    found = materialize(C.dataset_changes(C.changes_of_jobs(read_job_changes(spark, root), jobs)), "dataset-actions")
+    current = found.where("action != 'remove'")
+    rows = materialize(E.export_rows(t, jobs.join(current, "job_id", "left_semi")), "dataset-rows")
+    current.select("day", "job_id").join(rows, "job_id").write.mode("overwrite").partitionBy("day").parquet(f"{target}/rows")
+    found.where("action = 'remove'").select("day", "job_id").write.mode("overwrite").partitionBy("day").parquet(f"{target}/removed")
+    counts = rows.groupBy("job_id").agg(F.count("*").alias("rows"))
+    present = F.when(F.col("action") == "remove", 0).otherwise(F.coalesce("rows", F.lit(0)))
+    return found.join(counts, "job_id", "left").select("day", "job_id", "action", present.cast("long").alias("rows"))

@@ -527,7 +527,28 @@ SELECT data_id, any_value(deleted_frames) AS deleted_frames,
 FROM marked WHERE NOT clean OR occurrence > 1
 GROUP BY data_id"""
 
+REVIEW_TURNAROUND_SQL = """
+WITH changes AS (
+  SELECT DISTINCT c.id, c.job_id, t.project_id, c.stage, c.updated_date AS at,
+         list_position(['annotation', 'validation', 'acceptance'], c.stage) AS progress
+  FROM engine_jobchange c
+  JOIN engine_job j ON j.id = c.job_id
+  JOIN engine_segment s ON s.id = j.segment_id
+  JOIN engine_task t ON t.id = s.task_id
+  WHERE c.stage IN ('annotation', 'validation', 'acceptance')
+), ordered AS (
+  SELECT *, lag(progress) OVER (PARTITION BY job_id ORDER BY at, id) AS before FROM changes
+), jobs AS (
+  SELECT project_id, job_id, bool_or(coalesce(progress < before, false)) AS sent_back,
+         epoch_us(min(at)) AS first, epoch_us(min(at) FILTER (stage = 'acceptance')) AS accepted
+  FROM ordered GROUP BY project_id, job_id
+)
+SELECT project_id, count(*) AS jobs, count(accepted) AS accepted_jobs,
+       count(*) FILTER (sent_back) AS sent_back_jobs, median((accepted - first) / 3.6e9) AS median_hours
+FROM jobs GROUP BY project_id"""
+
 ORACLE_SQL = {
+    "review_turnaround": REVIEW_TURNAROUND_SQL,
     "export_validated": EXPORT_VALIDATED_SQL,
     "export_all": EXPORT_ALL_SQL,
     "export_raw": EXPORT_RAW_SQL,

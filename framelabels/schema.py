@@ -50,6 +50,9 @@ TABLE_SCHEMAS = {
 
 TABLE_NAMES = tuple(TABLE_SCHEMAS)
 
+# The log of job changes, which only the reports over time read.
+CHANGE_SCHEMA = _struct(("id", _L), ("job_id", _L), ("stage", _S), ("state", _S), ("updated_date", _TS))
+
 # Integer column used to split a table into parallel range reads.
 SPLIT_COLUMNS = {
     "engine_project": "id",

@@ -17,7 +17,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelabels.schema import SPLIT_COLUMNS, TABLE_NAMES, TABLE_SCHEMAS
+from framelabels.schema import CHANGE_SCHEMA, SPLIT_COLUMNS, TABLE_NAMES, TABLE_SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,11 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
     return _bundle({name: read_table(spark, root, name) for name in TABLE_NAMES})
 
 
+def read_job_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Read the log of job changes stored as Parquet under ``root``."""
+    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{root.rstrip('/')}/engine_jobchange.parquet")
+
+
 # Rows a database hands over at a time; without it some drivers hold a whole partition in memory.
 FETCH_ROWS = "10000"
 
@@ -122,8 +127,9 @@ def snapshot_tables(tables: Tables, root: str) -> DataFrame:
     """Write each table as its own Parquet snapshot folder under ``root``.
 
     Each snapshot is range-partitioned and sorted by its split column (job,
-    track or media item ids), so the row-group statistics of its files let
-    later reads of a few jobs skip the rest.  A rerun replaces a table's
+    track or media item ids) and frame, so the row-group statistics of its
+    files let later reads of a few jobs skip the rest, and a busy job or long
+    video spreads over several files.  A rerun replaces a table's
     snapshot whole (``overwrite``); Spark's commit protocol only publishes a
     folder's files once every task has finished.  Returns one row per table
     with the number of rows written, counted from the snapshot itself.
@@ -132,8 +138,8 @@ def snapshot_tables(tables: Tables, root: str) -> DataFrame:
     counts = []
     for name, df in tables.by_name().items():
         target = f"{root.rstrip('/')}/{name}.parquet"
-        key = SPLIT_COLUMNS[name]
-        df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(target)
+        keys = [SPLIT_COLUMNS[name], *(["frame"] if "frame" in df.columns else [])]
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(target)
         counts.append(
             spark.read.parquet(target)
             .agg(F.count(F.lit(1)).alias("row_count"))

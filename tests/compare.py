@@ -10,7 +10,7 @@ import duckdb
 TABLES = (
     "engine_project", "engine_label", "engine_task", "engine_data", "engine_image",
     "engine_segment", "engine_job", "engine_labeledshape", "engine_labeledtrack",
-    "engine_trackedshape",
+    "engine_trackedshape", "engine_jobchange",
 )
 
 
