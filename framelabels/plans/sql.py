@@ -529,7 +529,7 @@ GROUP BY data_id"""
 
 REVIEW_TURNAROUND_SQL = """
 WITH changes AS (
-  SELECT DISTINCT c.id, c.job_id, t.project_id, c.stage, c.updated_date AS at,
+  SELECT DISTINCT c.id, c.job_id, t.project_id, c.stage, c.updated_date AS changed,
          list_position(['annotation', 'validation', 'acceptance'], c.stage) AS progress
   FROM engine_jobchange c
   JOIN engine_job j ON j.id = c.job_id
@@ -537,10 +537,10 @@ WITH changes AS (
   JOIN engine_task t ON t.id = s.task_id
   WHERE c.stage IN ('annotation', 'validation', 'acceptance')
 ), ordered AS (
-  SELECT *, lag(progress) OVER (PARTITION BY job_id ORDER BY at, id) AS before FROM changes
+  SELECT *, lag(progress) OVER (PARTITION BY job_id ORDER BY changed, id) AS before FROM changes
 ), jobs AS (
   SELECT project_id, job_id, bool_or(coalesce(progress < before, false)) AS sent_back,
-         epoch_us(min(at)) AS first, epoch_us(min(at) FILTER (stage = 'acceptance')) AS accepted
+         epoch_us(min(changed)) AS first, epoch_us(min(changed) FILTER (stage = 'acceptance')) AS accepted
   FROM ordered GROUP BY project_id, job_id
 )
 SELECT project_id, count(*) AS jobs, count(accepted) AS accepted_jobs,
