@@ -1,8 +1,10 @@
 """Reports from the log of job changes, on small made-up logs."""
 
 import datetime as dt
+import os
 
 from framelabels.operators import changes as C
+from framelabels.plans import runs
 from framelabels.schema import CHANGE_SCHEMA
 
 
@@ -46,3 +48,14 @@ def test_dataset_changes(spark):
 def test_empty_log(spark):
     none = changes(spark, [], PROJECTS)
     assert [f(none).count() for f in (C.review_turnaround, C.stage_backlog, C.dataset_changes)] == [0, 0, 0]
+
+
+def test_written_dataset_changes(spark, data_root, tmp_path):
+    root, target = os.path.join(data_root, "sf0.01"), str(tmp_path)
+    got = {(r.day, r.job_id): (r.action, r.rows) for r in runs.daily_dataset_changes(spark, root, target).collect()}
+    written = {(r.day, r.job_id): r["count"] for r in spark.read.parquet(f"{target}/rows").groupBy("day", "job_id").count().collect()}
+    removed = {(r.day, r.job_id) for r in spark.read.parquet(f"{target}/removed").collect()}
+    assert written == {k: n for k, (action, n) in got.items() if action != "remove" and n}
+    assert removed == {k for k, (action, _) in got.items() if action == "remove"} and removed
+    exported = {r.job_id: r["count"] for r in runs.export_with_lineage(spark, root).groupBy("job_id").count().collect()}
+    assert all(n == (0 if action == "remove" else exported.get(job, 0)) for (_, job), (action, n) in got.items())
