@@ -1,11 +1,12 @@
 """Log probabilities of texts under a log-bilinear language model.
 
-Words fall into classes: the most frequent ones are classes of their own, the
-others share one by their last letters.  A log-bilinear network predicts each
-class from the two before it; within a class, words follow their counts in the
-whole training part of the corpus.  The network is trained in numpy by
-noise-contrastive estimation on class counts of all training texts, and one
-batch of matrix products gives its normalised probabilities for every context.
+Every word seen often enough has vectors of its own, so the vocabulary grows
+with the corpus; only rarer words share vectors, by their last letters, and
+follow their counts among those that share them.  The two words before a token
+predict it in two steps, each normalised: its class, then the word within the
+class.  The network is trained by noise-contrastive estimation on the whole
+corpus: a first part sets the directions of the vectors, then tasks go on from
+there, each on its own texts, and what they learnt is averaged.
 """
 
 from __future__ import annotations
@@ -21,15 +22,23 @@ from framelabels import session
 from framelabels.llm import fingerprints as fp
 from framelabels.llm import tables
 
-#: Classes: the end of a text, frequent words, and groups of other words by their last letters.
-OWN, GROUPS = 41, 23
-CLASSES = 1 + OWN + GROUPS
+#: Groups of rare words by their last letters.
+GROUPS = 23
+
+#: Words seen less often than this, or than :data:`LEAST_SHARE` times the root of the corpus' length, are rare.
+LEAST_COUNT, LEAST_SHARE = 50, 0.01
 
 #: Frequent words whose counts every task gets; the counts of all others are looked up where they are kept.
 FREQUENT = 20_000
 
-#: Width of the network, noise draws per example, training steps and examples per step.
-WIDTH, NOISE, STEPS, EXAMPLES = 24, 16, 3000, 1024
+#: Width of the vectors, noise draws of a step, tokens of a step and the rate of learning.
+WIDTH, NOISE, EXAMPLES, RATE = 24, 64, 1024, 0.1
+
+#: Tokens that the first part holds, and that a task learns from afterwards, about.
+FIRST, SHARE = 2_000_000, 6_000_000
+
+#: Vectors that are averaged together.
+BLOCK = 2048
 
 #: Documents of one fold in :data:`FOLDS` are held out.
 FOLDS, HELD_OUT = 7, 2
@@ -51,72 +60,177 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, groups, counts + 1
 
 
+@dataclass
+class Network:
+    """Vectors of items: the end of a text, the groups of rare words, then the frequent words by class.
+
+    ``vectors`` holds each item's as the word before last, as the last word and
+    as the next word, then those of the classes.  The last column is the bias.
+    """
+
+    counts: np.ndarray  # of the items
+    first: np.ndarray  # each class's first item, and the number of items
+    vectors: np.ndarray
+
+    @classmethod
+    def untrained(cls, counts: np.ndarray, seed: int = 6) -> Network:
+        """Predicts by counts alone.  Words, most frequent first, are cut into classes of equal sums of roots."""
+        words = np.cumsum(np.sqrt(counts[1 + GROUPS :]))
+        cuts = np.linspace(0, words[-1], int(np.sqrt(len(words))) + 1)[:-1] if len(words) else []
+        first = np.concatenate([np.arange(1 + GROUPS), 1 + GROUPS + np.unique(np.searchsorted(words, cuts)), [len(counts)]]).astype(np.int64)
+        first = np.unique(first)
+        size = len(counts)
+        vectors = np.random.default_rng(seed).normal(0, 0.1, (3 * size + len(first) - 1, WIDTH + 1)).astype(np.float32)
+        vectors[:size, -1], vectors[size : 2 * size, -1] = 0, 1
+        shares = np.concatenate([counts, np.add.reduceat(counts, first[:-1])]) + 1.0
+        vectors[2 * size :, -1] = np.log(shares / (counts.sum() + 1))
+        return cls(counts, first, vectors)
+
+    def classes(self, items: np.ndarray) -> np.ndarray:
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))[items]
+
+    def logs(self, earlier: np.ndarray, before: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """log10 probability of each item after the two before it."""
+        size, classes = len(self.counts), self.classes(items)
+        context = self.vectors.take(earlier, 0) + self.vectors.take(size + before, 0)
+        logs = np.empty(len(items))
+
+        def normalised(context, outs, chosen):
+            logits = context @ outs.T
+            picked = logits[np.arange(len(chosen)), chosen]
+            top = logits.max(1)
+            logits -= top[:, None]
+            return picked - top - np.log(np.exp(logits, out=logits).sum(1))
+
+        for a in range(0, len(items), EXAMPLES):
+            part = slice(a, a + EXAMPLES)
+            logs[part] = normalised(context[part], self.vectors[3 * size :], classes[part])
+        order = np.argsort(classes.astype(np.int16 if len(self.first) < 1 << 15 else np.int64), kind="stable")
+        cuts = np.searchsorted(classes[order], np.arange(len(self.first)))
+        for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.first) > 1)):
+            outs = self.vectors[2 * size + self.first[k] : 2 * size + self.first[k + 1]]
+            for a in range(cuts[k], cuts[k + 1], EXAMPLES):
+                part = order[a : min(a + EXAMPLES, cuts[k + 1])]
+                logs[part] += normalised(context.take(part, 0), outs, items[part] - self.first[k])
+        return logs / np.log(10)
+
+    def learn(self, parts, seed: int = 7) -> np.ndarray:
+        """Train on all of ``parts``, arrays (word before last, last word, next word); returns each vector's summed squared slopes."""
+        source, size, vectors = np.random.default_rng(seed), len(self.counts), self.vectors
+        squares = np.full(len(vectors), 1e-6, np.float32)
+        # Noise follows the roots of the counts, so that rarer words are drawn often enough.
+        levels = []
+        for start, counts in ((2 * size, self.counts), (3 * size, np.add.reduceat(self.counts, self.first[:-1]))):
+            noise = np.sqrt(counts + 1.0)
+            noise /= noise.sum()
+            levels.append((start, np.cumsum(noise), np.log(NOISE * noise).astype(np.float32)))
+
+        def move(rows, slopes):
+            order = np.argsort(rows, kind="stable")
+            rows = rows[order]
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            rows, slopes = rows[starts], np.add.reduceat(slopes.take(order, 0), starts)
+            told = squares[rows] + np.einsum("rw,rw->r", slopes, slopes) / slopes.shape[1]
+            squares[rows] = told
+            slopes *= (RATE / np.sqrt(told + 1))[:, None]
+            vectors[rows] = vectors.take(rows, 0) - slopes
+
+        for earlier, before, items in parts:
+            mixed = source.permutation(len(items))
+            classes = self.classes(items)
+            for a in range(0, len(items), EXAMPLES):
+                pick = mixed[a : a + EXAMPLES]
+                one, two = earlier[pick], size + before[pick]
+                context, into, rows, slopes = vectors.take(one, 0) + vectors.take(two, 0), 0, [], []
+                for (start, draw, chance), right in zip(levels, (items[pick], classes[pick]), strict=True):
+                    wrong = np.minimum(np.searchsorted(draw, source.random(NOISE)), len(draw) - 1)
+                    outs, others = vectors.take(start + right, 0), vectors.take(start + wrong, 0)
+                    hit = np.einsum("ew,ew->e", context, outs) - chance[right]
+                    miss = context @ others.T - chance[wrong]
+                    hit = -1 / (1 + np.exp(np.minimum(hit, 50)))
+                    miss = 1 / (1 + np.exp(np.minimum(-miss, 50)))
+                    into = into + hit[:, None] * outs + miss @ others
+                    rows += [start + right, start + wrong]
+                    slopes += [hit[:, None] * context, miss.T @ context]
+                into[:, -1] = 0
+                move(np.concatenate([one, two, *rows]), np.concatenate([into, into, *slopes]))
+        return squares
+
+
 @dataclass
 class Model:
-    """Corpus counts and the log10 probabilities of every class after every two classes."""
+    """Corpus counts and the network."""
 
     total: int
     distinct: int
     frequent: np.ndarray  # fingerprints, ascending
     counts: np.ndarray
-    own_class: np.ndarray  # of the frequent words; 0 if they have none of their own
-    group_logs: np.ndarray  # log10 of the mass within each class
-    ends: int = 0  # texts counted
-    table: np.ndarray | None = None
+    own_item: np.ndarray  # of the frequent words; 0 if they have no vectors of their own
+    group_logs: np.ndarray  # log10 of the mass within each group of rare words, by item
+    ends: int  # texts counted
+    network: Network
 
-    def classes(self, hashes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's class, and its place among the frequent words or -1."""
+    def items(self, hashes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's item, and its place among the frequent words or -1."""
         place = np.full(len(hashes), -1)
         if len(self.frequent):
             at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
             place = np.where(self.frequent[at] == hashes, at, -1)
-        own = np.where(place >= 0, self.own_class[place] if len(self.frequent) else 0, 0)
-        return np.where(hashes == END, 0, np.where(own > 0, own, 1 + OWN + groups)), place
+        own = np.where(place >= 0, self.own_item[place] if len(self.frequent) else 0, 0)
+        return np.where(hashes == END, 0, np.where(own > 0, own, 1 + groups)), place
 
 
-def contexts(classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The two classes before each token as one number; before a text stand ends."""
-    before = np.concatenate([[0], classes[:-1]])
+def contexts(items: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The items two places and one place before each token; before a text stand ends."""
+    before = np.concatenate([[0], items[:-1]])
     earlier = np.concatenate([[0], before[:-1]])
     earlier[np.cumsum(counts) - counts] = 0
-    return earlier * CLASSES + before
-
-
-def train(triples: np.ndarray, weights: np.ndarray, seed: int = 6) -> np.ndarray:
-    """Fit the network to counted (context, class) pairs; returns log10 probabilities by context and class."""
-    source = np.random.default_rng(seed)
-    shapes = {"earlier": (CLASSES, WIDTH), "before": (CLASSES, WIDTH), "out": (CLASSES, WIDTH), "bias": (CLASSES,)}
-    model = {k: source.normal(0, 0.1, s) for k, s in shapes.items()}
-    contexts_, targets = np.divmod(triples, CLASSES)
-    noise = np.bincount(targets, weights, CLASSES) + 1.0
-    noise /= noise.sum()
-    model["bias"] = np.log(noise)
-    if len(triples):
-        chance, draw = np.cumsum(weights) / weights.sum(), np.cumsum(noise)
-        squares = {k: np.zeros(s) for k, s in shapes.items()}
-        for step in range(STEPS):
-            pick = np.minimum(np.searchsorted(chance, source.random(EXAMPLES)), len(triples) - 1)
-            one, two = np.divmod(contexts_[pick], CLASSES)
-            others = np.minimum(np.searchsorted(draw, source.random((EXAMPLES, NOISE))), CLASSES - 1)
-            words = np.concatenate([targets[pick][:, None], others], 1)
-            context, outs = model["earlier"][one] + model["before"][two], model["out"][words]
-            logits = np.einsum("ew,enw->en", context, outs) + model["bias"][words] - np.log(NOISE * noise[words])
-            error = 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
-            error[:, 0] -= 1
-            error /= EXAMPLES
-            slopes = {k: np.zeros(s) for k, s in shapes.items()}
-            into = np.einsum("en,enw->ew", error, outs)
-            np.add.at(slopes["earlier"], one, into)
-            np.add.at(slopes["before"], two, into)
-            np.add.at(slopes["out"], words.ravel(), (error[:, :, None] * context[:, None, :]).reshape(-1, WIDTH))
-            slopes["bias"] = np.bincount(words.ravel(), error.ravel(), CLASSES)
-            for k, slope in slopes.items():
-                squares[k] += slope**2
-                model[k] -= 0.1 * (1 - step / STEPS) * slope / (np.sqrt(squares[k]) + 1e-8)
-    context = (model["earlier"][:, None] + model["before"][None]).reshape(-1, WIDTH)
-    logits = context @ model["out"].T + model["bias"]
-    logits -= logits.max(1, keepdims=True)
-    return (logits - np.log(np.exp(logits).sum(1, keepdims=True))) / np.log(10)
+    return earlier, before
+
+
+def train(texts: DataFrame, model: Model) -> None:
+    """Train the model's network on all ``texts``."""
+    network, context = model.network, texts.sparkSession.sparkContext
+
+    def learn_from(texts: DataFrame) -> None:
+        shared = context.broadcast(model)
+
+        def learn(batches):
+            model = shared.value
+            start = model.network
+            own = Network(start.counts, start.first, start.vectors.copy())
+
+            def parts():
+                for batch in batches:
+                    texts = fp.as_bytes(batch.text)
+                    for a, b in fp.groups(texts):
+                        hashes, groups, counts = tokens(texts[a:b])
+                        items, _ = model.items(hashes, groups)
+                        yield *contexts(items, counts), items
+
+            squares = own.learn(parts())
+            for a in range(0, len(squares), BLOCK):
+                part = slice(a, a + BLOCK)
+                yield pd.DataFrame({"block": [a // BLOCK], "weights": [squares[part].tobytes()], "vectors": [own.vectors[part].tobytes()]})
+
+        def average(group: pd.DataFrame) -> pd.DataFrame:
+            # A task counts for a vector by how much its texts told about it.
+            total = weight = 0
+            for w, v in zip(group.weights, group.vectors, strict=True):
+                w = np.frombuffer(w, np.float32).astype(np.float64)[:, None]
+                total, weight = total + w * np.frombuffer(v, np.float32).reshape(len(w), -1), weight + w
+            return pd.DataFrame({"block": group.block[:1], "vectors": [(total / weight).astype(np.float32).tobytes()]})
+
+        learnt = texts.mapInPandas(learn, "block int, weights binary, vectors binary")
+        for row in learnt.groupBy("block").applyInPandas(average, "block int, vectors binary").collect():
+            values = np.frombuffer(row.vectors, np.float32).reshape(-1, WIDTH + 1)
+            network.vectors[row.block * BLOCK : row.block * BLOCK + len(values)] = values
+        shared.unpersist()
+
+    if model.total > SHARE:
+        sampled = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * FIRST / model.total)
+        learn_from(texts.where(sampled).repartition(1))
+    learn_from(texts.coalesce(max(1, round(model.total / SHARE))))
 
 
 def fit(docs: DataFrame) -> Model:
@@ -136,43 +250,34 @@ def fit(docs: DataFrame) -> Model:
     words = texts.mapInPandas(count, "word long, letters int, n long").groupBy("word", "letters").agg(F.sum("n").alias("n"))
     words = session.materialize(words, "word-counts")
     sums = {r.letters: r for r in words.groupBy("letters").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
-    top = words.where("letters >= 0").orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    mass = np.zeros(CLASSES)
+    total = int(sum(r.n for r in sums.values()))
+    known = words.where("letters >= 0")
+    size = known.where(F.col("n") >= max(LEAST_COUNT, LEAST_SHARE * total**0.5)).count()
+    top = known.orderBy(F.desc("n"), "word").limit(max(FREQUENT, size)).toPandas()
+    mass = np.zeros(1 + GROUPS)
     for letters, r in sums.items():
         if letters >= 0:
-            mass[1 + OWN + letters] = r.n + r.v
-    own = top.head(OWN)
-    np.subtract.at(mass, 1 + OWN + own.letters.to_numpy(np.int64), own.n.to_numpy() + 1)
-    mass[1 + OWN :] += 1  # one share for words never seen
-    top["own"] = np.where(np.arange(len(top)) < OWN, np.arange(len(top)) + 1, 0)
+            mass[1 + letters] = r.n + r.v
+    own = top.head(size)
+    np.subtract.at(mass, 1 + own.letters.to_numpy(np.int64), own.n.to_numpy(np.int64) + 1)
+    mass[1:] += 1  # one share for words never seen
+    ends = sums[-1].n if -1 in sums else 0
+    counts = np.concatenate([[ends], mass[1:], own.n.to_numpy(np.float64)])
+    top["own"] = np.where(np.arange(len(top)) < size, np.arange(len(top)) + 1 + GROUPS, 0)
     top["print"] = top.word.to_numpy(np.int64).view(np.uint64)
     top = top.sort_values("print")
     model = Model(
-        int(sum(r.n for r in sums.values())),
+        total,
         int(sum(r.v for r in sums.values())),
         top.print.to_numpy(np.uint64),
         top.n.to_numpy(np.int64),
         top.own.to_numpy(np.int64),
         np.log10(np.maximum(mass, 1)),
-        sums[-1].n if -1 in sums else 0,
+        ends,
+        Network.untrained(counts),
     )
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def triples(batches):
-        seen = np.zeros(CLASSES**3, np.int64)
-        for batch in batches:
-            texts = fp.as_bytes(batch.text)
-            for a, b in fp.groups(texts):
-                hashes, groups, counts = tokens(texts[a:b])
-                classes, _ = shared.value.classes(hashes, groups)
-                np.add.at(seen, contexts(classes, counts) * CLASSES + classes, 1)
-        found = np.flatnonzero(seen)
-        yield pd.DataFrame({"triple": found, "n": seen[found]})
-
-    # However large the corpus, there are at most CLASSES ** 3 different triples.
-    counted = texts.mapInPandas(triples, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toPandas()
-    counted = counted.sort_values("triple")
-    model.table = train(counted.triple.to_numpy(np.int64), counted.n.to_numpy(np.float64))
+    if total:
+        train(texts, model)
     return model
 
 
@@ -194,15 +299,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             texts = fp.as_bytes(batch.text)
             for a, b in fp.groups(texts):
                 hashes, groups, counts = tokens(texts[a:b])
-                classes, place = model.classes(hashes, groups)
+                items, place = model.items(hashes, groups)
                 owner = np.repeat(np.arange(b - a), counts)
                 settled = place >= 0
                 times = np.where(settled, model.counts[place] if len(model.counts) else 0, 0)
                 times = np.where(hashes == END, model.ends, times)
                 within = np.log10(times + 1.0)
-                shared_class = classes > OWN
-                logs = model.table[contexts(classes, counts), classes] - np.where(shared_class, model.group_logs[classes], 0)
-                logs += np.where(shared_class, within, 0)
+                rare = (items > 0) & (items <= GROUPS)
+                logs = model.network.logs(*contexts(items, counts), items)
+                logs[rare] += within[rare] - model.group_logs[items[rare]]
                 sums = [np.bincount(owner, x, b - a) for x in (times > 0, within - spread, logs)]
                 local = pd.DataFrame({"id": batch.id.to_numpy()[a:b], "n": counts, "known": sums[0], "base": sums[1], "score": sums[2]})
                 ask = ~settled & (hashes != END)

@@ -1,10 +1,11 @@
 import math
+import random
 from collections import Counter
 
 import numpy as np
 
 from framelabels.llm import language_model
-from framelabels.llm.language_model import CLASSES, fit, score
+from framelabels.llm.language_model import GROUPS, fit, score
 from tests.llm.texts import prose
 
 
@@ -28,8 +29,26 @@ def test_counts_and_base_scores(spark, monkeypatch):
         assert abs(found[i].base_score - sum(math.log10(counts[w] + 1) - spread for w in words)) < 1e-6 * len(words)
     held_out = [found[i] for i in range(0, 200, 5)]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
-    # Over every next class the probabilities sum to one; so do a class's words and one unseen word.
-    assert np.allclose((10**model.table).sum(1), 1) and model.table.shape == (CLASSES**2, CLASSES)
+    # After any two items the probabilities of all next ones sum to one; so do a group's words and one unseen word.
+    items = np.arange(len(model.network.counts))
+    assert len(items) == 1 + GROUPS + sum(n >= language_model.LEAST_COUNT for w, n in counts.items() if w)
+    for earlier, before in ((0, 0), (0, 3), (GROUPS + 1, GROUPS + 2), (items[-1], 5)):
+        logs = model.network.logs(np.full(len(items), earlier), np.full(len(items), before), items)
+        assert abs((10**logs).sum() - 1) < 1e-4
+
+
+def test_words_follow_their_context_in_a_vocabulary_that_grows(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FIRST", 20_000)
+    monkeypatch.setattr(language_model, "SHARE", 30_000)
+    # Made-up pairs: the second word always follows the first, and all have the same last letters.
+    source = random.Random(4)
+    rows = [(i, " ".join(f"a{k}xyz b{k}xyz" for k in source.choices(range(100), k=100)), False) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(6)
+    model = fit(docs)
+    assert len(model.network.counts) == 1 + GROUPS + 200
+    asked = [(k * 2 + same, f"a{k}xyz b{k if same else (k + 37) % 100}xyz", True) for k in range(100) for same in (0, 1)]
+    found = {r.doc_id: r.score for r in score(spark.createDataFrame(asked, docs.schema), model).collect()}
+    assert sum(found[2 * k + 1] > found[2 * k] + 0.5 for k in range(100)) >= 95
 
 
 def test_nothing_to_learn_from(spark):
