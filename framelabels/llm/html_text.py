@@ -3,8 +3,8 @@
 A page is streamed through the standard library's parser into lines, one per
 block of text.  The ratio of text to tags per line, smoothed over neighbouring
 lines with a Gaussian and clustered by a threshold, tells the content region;
-the innermost element around that region is the article, and all of its text
-is returned except for the parts that its tags mark as something else.
+the innermost element around all of that region is the article, and all of its
+text is returned except for the parts that its tags mark as something else.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ ASIDE_WORDS = frozenset(
     " popup promo promotion related replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar"
     " widget".split()
 )
+#: Before such a word they tell how the page is laid out, as in ``has-sidebar``.
+LAYOUT_WORDS = frozenset("has have no not with without".split())
+#: The share that counts as most of a text.
+MOST = 0.75
 #: Elements that start and end a line.
 BLOCK_TAGS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li"
@@ -62,28 +66,41 @@ def _is_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
             return True
         if name == "style" and value and re.search(r"display\s*:\s*none", value):
             return True
-        if name in ("class", "id", "role") and value and tag not in ("html", "body", "article", "main"):
-            if not ASIDE_WORDS.isdisjoint(_WORDS.findall(_SPLIT_CASE.sub(" ", value).lower())):
-                return True
+    return False
+
+
+def _is_named_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    if tag in ("html", "body", "article", "main"):
+        return False
+    for name, value in attributes:
+        if name in ("class", "id", "role") and value:
+            for part in value.split():
+                words = _WORDS.findall(_SPLIT_CASE.sub(" ", part).lower())
+                if not ASIDE_WORDS.isdisjoint(words) and words[0] not in LAYOUT_WORDS:
+                    return True
     return False
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines: text, number of tags, the elements around it."""
+    """Collects a page's lines: pieces of text, number of tags, the elements around it.
+
+    With each piece stands the innermost element around it that is named like an aside, or 0.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, aside
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.text: list[str] = []
+        self.open: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # tag, number, aside, named aside around
+        self.lines: list[tuple[list[tuple[str, int]], int, tuple[int, ...]]] = []
+        self.text: list[tuple[str, int]] = []
         self.tags = 0
         self.elements = [""]  # tags by number
+        self.named: dict[int, int] = {}  # elements named like asides, and the next one around each
+        self.articles: list[tuple[str, int]] = []  # article and main elements, and the named aside around each
 
     def flush(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text and not self.open[-1][2]:
-            self.lines.append((text, self.tags, tuple(n for _, n, _ in self.open)))
-        self.text.clear()
+        if self.text:
+            self.lines.append((self.text, self.tags, tuple(element[1] for element in self.open)))
+        self.text = []
         self.tags = 0
 
     def close_down_to(self, depth: int) -> None:
@@ -103,11 +120,18 @@ class _Lines(HTMLParser):
                 if name in around or name in BLOCK_TAGS and not around or name in ASIDE_TAGS:
                     break
         elif tag == "br":
-            self.text.append(" ")
+            self.handle_data(" ")
         self.tags += 1
         if tag not in VOID_TAGS:
             self.elements.append(tag)
-            self.open.append((tag, len(self.elements) - 1, self.open[-1][2] or _is_aside(tag, attributes)))
+            number, (_, _, aside, named) = len(self.elements) - 1, self.open[-1]
+            aside = aside or _is_aside(tag, attributes)
+            if not aside and tag in ARTICLES:
+                self.articles.append((tag, named))
+            if not aside and _is_named_aside(tag, attributes):
+                self.named[number] = named
+                named = number
+            self.open.append((tag, number, aside, named))
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
@@ -119,8 +143,8 @@ class _Lines(HTMLParser):
             if name == tag:
                 if tag in BLOCK_TAGS or tag in ASIDE_TAGS:
                     self.close_down_to(depth)
-                elif self.open[depth][2] != self.open[depth - 1][2]:
-                    self.close_down_to(depth)
+                elif self.open[depth][2:] != self.open[depth - 1][2:]:
+                    del self.open[depth:]
                 else:
                     del self.open[depth]
                 return
@@ -129,7 +153,31 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
-            self.text.append(data)
+            self.text.append((data, self.open[-1][3]))
+
+    def asides(self) -> set[int]:
+        """The elements named like asides that are, with all that are named so inside them."""
+        own: Counter[int] = Counter()
+        for pieces, _, _ in self.lines:
+            for text, named in pieces:
+                own[named] += len(text.strip())
+        held = Counter(own)
+        for element in sorted(self.named, reverse=True):
+            held[self.named[element]] += held[element]
+        # One that holds most of the text, its own and what is found without it, isn't an aside.  Nor is
+        # one that holds the main element or the only article.
+        kept, found = {0}, own[0]
+        articles = [named for tag, named in self.articles if tag == "article"]
+        for named in [named for tag, named in self.articles if tag == "main"] + articles * (len(articles) == 1):
+            while named not in kept:
+                kept.add(named)
+                found += own[named]
+                named = self.named[named]
+        for element in sorted(self.named, key=lambda e: (-held[e], e)):
+            if element not in kept and self.named[element] in kept and held[element] >= MOST * (held[element] + found):
+                kept.add(element)
+                found += own[element]
+        return set(self.named) - kept
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
@@ -145,20 +193,26 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    lines = parser.lines
+    asides, lines = parser.asides(), []
+    for pieces, tags, around in parser.lines:
+        text = " ".join("".join(text for text, named in pieces if named not in asides).split())
+        if text:
+            lines.append((text, tags, around))
     if not lines:
         return ""
     sizes = np.array([len(text) for text, _, _ in lines], np.float64)
     ratios = _smooth(sizes / np.array([max(1, tags) for _, tags, _ in lines]))
     content = ratios >= ratios.mean() - ratios.std() if len(lines) < 4 else ratios >= max(ratios.std(), 1e-9)
-    # The innermost element that holds most of the content region's text is the article.
+    # An article or main element that holds most of the content region's text is the article, or else the
+    # innermost element that holds all of it.
     inside: Counter[int] = Counter()
     for (_, _, around), size, chosen in zip(lines, sizes, content, strict=True):
         if chosen:
             for element in around:
                 inside[element] += size
-    holders = [e for e, size in inside.items() if size >= 0.75 * inside[0] and (not e or parser.elements[e] in CONTAINERS)]
-    article = max((e for e in holders if parser.elements[e] in ARTICLES), default=max(holders))
+    marked = [e for e, size in inside.items() if size >= MOST * inside[0] and parser.elements[e] in ARTICLES]
+    holders = [e for e, size in inside.items() if size == inside[0] and (not e or parser.elements[e] in CONTAINERS)]
+    article = max(marked or holders)
     return "\n".join(text for text, _, around in lines if article in around)
 
 

@@ -18,6 +18,25 @@ def test_boilerplate_inside_the_article_goes():
     assert main_text(PAGE.format(f"<article>{inner}</article>")) == TEXT
 
 
+def test_text_beside_an_inner_element_stays():
+    long = "<p>" + "A long paragraph in the middle of the story. " * 8 + "</p>"
+    page = f"<div><h1>The heading</h1><p>An introduction of one sentence.</p><div>{long * 3}</div><p>A closing sentence.</p></div>"
+    lines = main_text(PAGE.format(page)).split("\n")
+    assert len(lines) == 6 and lines[:2] == ["The heading", "An introduction of one sentence."] and lines[-1] == "A closing sentence."
+
+
+def test_wrappers_named_like_asides_keep_the_article():
+    comments = "<div class='comments'><p>" + "A reader's long answer. " * 5 + "</p></div>"
+    for name in ("page has-sidebar", "post no-comments", "widget", "search-page"):
+        for around in ("<article>{}</article>", "<main>{}</main>", "<div>{}</div>"):
+            assert main_text(f"<body><div class='{name}'>{around.format(STORY)}</div><div class='ad'>Buy</div></body>") == TEXT, (name, around)
+        assert main_text(f"<body><div class='{name}'><article>{STORY}</article>{comments}</div></body>") == TEXT, name
+
+
+def test_text_before_an_inline_aside_stays():
+    assert main_text("<article><p>One <span class='share'>Share</span>line <span hidden>x</span>of text.</p></article>") == "One line of text."
+
+
 def test_lists_tables_and_truncated_pages():
     assert main_text("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table>") == "one\ntwo\na\nb"
     assert main_text("<article><p>cut in the midd") == "cut in the midd"
