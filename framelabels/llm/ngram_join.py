@@ -169,7 +169,11 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     classes = session.materialize(classes, "classes")
 
     places = classes.select(F.col("class").alias("id"), F.posexplode("prefixes").alias("tree", "prefix"))
-    groups = places.groupBy("tree", "prefix").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id") % (1 << 40)).alias("members"))
+    # Two sums of whole hashes tell groups of different members apart; halves of a hash can't overflow a sum.
+    hashes = F.xxhash64("id"), F.xxhash64(F.lit(1), "id")
+    halves = [half for h in hashes for half in (F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    members = F.struct(*[F.sum(half).alias(f"sum{i}") for i, half in enumerate(halves)])
+    groups = places.groupBy("tree", "prefix").agg(F.count("*").alias("n"), members.alias("members"))
     # Trees that bring the same documents together need one comparison, in the first of them.
     groups = groups.where("n > 1").groupBy("n", "members").agg(F.min(F.struct("tree", "prefix")).alias("g")).select("n", "g.*")
     places = places.join(groups, ["tree", "prefix"]).groupBy("id").agg(F.collect_list(F.struct("tree", "prefix", "n")).alias("groups"))

@@ -45,3 +45,11 @@ def test_finds_all_links(spark, monkeypatch):
         found = {r.doc_id: (r.class_id, r.n_links, r.group_id) for r in near_copies(docs).collect()}
         assert found == expected
     assert near_copies(docs.limit(0)).collect() == []
+
+
+def test_groups_of_other_documents_are_all_compared(spark):
+    # The 41-bit hashes of these two pairs of ids have the same sum.
+    texts = [prose(k, 300) for k in (1, 2)]
+    rows = [(2003, texts[0]), (4374, texts[0] + " more"), (1716, texts[1]), (2592, texts[1] + " more")]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_links, r.group_id) for r in found} == {2003: (1, 2003), 4374: (1, 2003), 1716: (1, 1716), 2592: (1, 1716)}
