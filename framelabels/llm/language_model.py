@@ -282,9 +282,10 @@ def fit(docs: DataFrame) -> Model:
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Score each whole text of ``docs`` (``doc_id``, ``text``, ``held_out``).
+    """Score each whole text of ``docs`` (``doc_id``, ``text``, ``held_out``; null is not held out).
 
-    ``model`` must come from the rows that are not held out.  Returns
+    ``model`` must come from the rows that are not held out.  Returns for every
+    row, also if its ``doc_id`` is null or repeated,
     ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` (log10 probability by
     smoothed word counts alone) and ``score`` (by the model).  A null or empty
     text is just its end.
@@ -327,21 +328,25 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         done, asked = group[settled], group[~settled]
         names = ["n_tokens", "n_known", "base_score", "score"]
         known = pd.DataFrame(np.frombuffer(b"".join(done.settled), np.float64).reshape(-1, 4), columns=names)
-        known.insert(0, "doc_id", np.frombuffer(b"".join(done.ids), np.int64))
+        known.insert(0, "id", np.frombuffer(b"".join(done.ids), np.int64))
         ids, words, counted = (np.frombuffer(b"".join(asked[c]), k) for c, k in (("ids", np.int64), ("words", np.uint64), ("counted", bool)))
         found, number = np.unique(words, return_inverse=True)
         times = np.bincount(number, counted, len(found))[number]
         docs, owner = np.unique(ids, return_inverse=True)
         logs = np.bincount(owner, np.log10(times + 1), len(docs))
-        rare = pd.DataFrame({"doc_id": docs, "n_tokens": 0.0, "n_known": np.bincount(owner, times > 0, len(docs)), "base_score": logs, "score": logs})
+        rare = pd.DataFrame({"id": docs, "n_tokens": 0.0, "n_known": np.bincount(owner, times > 0, len(docs)), "base_score": logs, "score": logs})
         return pd.concat([known, rare])
 
     kind = "bucket int, settled binary, ids binary, words binary, counted binary"
-    parts = docs.select(F.col("doc_id").cast("long").alias("id"), "text", "held_out").where("id is not null").mapInPandas(deal, kind)
-    sums = parts.groupBy("bucket").applyInPandas(look_up, "doc_id long, n_tokens double, n_known double, base_score double, score double")
-    return sums.groupBy("doc_id").agg(
+    # Written, so that a row keeps its number when a task runs again.
+    held_out = F.coalesce("held_out", F.lit(False)).alias("held_out")
+    rows = session.materialize(docs.select(F.monotonically_increasing_id().alias("id"), "doc_id", "text", held_out), "texts")
+    parts = rows.select("id", "text", "held_out").mapInPandas(deal, kind)
+    sums = parts.groupBy("bucket").applyInPandas(look_up, "id long, n_tokens double, n_known double, base_score double, score double")
+    sums = sums.groupBy("id").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("n_tokens", "n_known")], *[F.sum(c).alias(c) for c in ("base_score", "score")]
     )
+    return rows.select("id", "doc_id").join(sums, "id").drop("id")
 
 
 def document_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -351,7 +356,7 @@ def document_scores(spark: SparkSession, path: str) -> DataFrame:
     ``train_tokens``, ``base_score`` and ``score``.
     """
     docs = tables.read(spark, path, "documents").select("doc_id", "text")
-    held_out = tables.fold(F.col("doc_id"), FOLDS) == HELD_OUT
+    held_out = F.coalesce(tables.fold(F.col("doc_id"), FOLDS) == HELD_OUT, F.lit(False))
     docs = docs.withColumn("held_out", held_out)
     model = fit(docs.where(~F.col("held_out")))
     return score(docs, model).select(

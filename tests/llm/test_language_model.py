@@ -55,3 +55,10 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", True)], "doc_id long, text string, held_out boolean")
     row = score(docs, fit(docs.limit(0))).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0.0) and row.score < 0
+
+
+def test_every_row_has_its_own_score(spark):
+    rows = [(1, "a b c", False), (1, "a b", False), (1, "a b", False), (None, "a", None), (None, "c c c c", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = score(docs, fit(docs)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in found) == [(0, 2, 2), (0, 5, 5), (1, 3, 3), (1, 3, 3), (1, 4, 4)]
