@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,12 +63,49 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders of the tables that this process staged, and the tables of the scope that is open.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a fresh Parquet table in the shared folder and read it back.
 
     Cuts the lineage of results that feed several consumers, so each is
-    computed once and a lost executor recomputes from the written table.
+    computed once and a lost executor recomputes from the written table.  The
+    table stays until :func:`discard` or the end of a :func:`staging` scope.
     """
     path = new_run_dir(df.sparkSession, purpose)
+    if _scope.get() is not None:
+        _scope.get().append(path)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    _folders[table] = path
+    return table
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that :func:`materialize` returned, once nothing reads it any more."""
+    _remove(table.sparkSession, _folders.pop(table))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside this scope when it ends.
+
+    Results must be written or collected before then: what is read lazily from
+    a staged table can't be read afterwards.
+    """
+    token = _scope.set([])
+    try:
+        yield
+    finally:
+        paths = _scope.get()
+        _scope.reset(token)
+        for path in paths:
+            _remove(spark, path)
