@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framelabels.functions.dates import utc_day
+from framelabels.functions.dates import as_date, utc_day
 from framelabels.operators.jobs import ACCEPTANCE, KNOWN_STAGES
 
 
@@ -99,3 +99,22 @@ def dataset_changes(changes: DataFrame) -> DataFrame:
     before = F.coalesce(F.col("previous_stage") == ACCEPTANCE, F.lit(False))
     action = F.when(now & before, "replace").when(now, "add").when(before, "remove")
     return daily_standing(changes).select("day", "job_id", action.alias("action")).where("action is not null")
+
+
+def dataset_periods(changes: DataFrame) -> DataFrame:
+    """Runs of days on which a job is in the accepted dataset.
+
+    A day's dataset holds the jobs that stand accepted when the day begins.
+    Returns ``job_id``, ``first_date`` and ``last_date`` (null: until now).
+    """
+    now = F.coalesce(F.col("stage") == ACCEPTANCE, F.lit(False))
+    before = F.coalesce(F.col("previous_stage") == ACCEPTANCE, F.lit(False))
+    moves = daily_standing(changes).withColumn("enters", now).where(now != before)
+    until = F.lead("day").over(Window.partitionBy("job_id").orderBy("day"))
+    return moves.withColumn("last_date", until).where("enters").select("job_id", F.date_add("day", 1).alias("first_date"), "last_date")
+
+
+def dataset_on(history: DataFrame, day) -> DataFrame:
+    """The rows that a dataset with ``first_date`` and ``last_date`` held on ``day``."""
+    day = F.lit(as_date(day))
+    return history.where((F.col("first_date") <= day) & (F.col("last_date").isNull() | (F.col("last_date") >= day)))

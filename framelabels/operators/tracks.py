@@ -113,9 +113,18 @@ def fill_tracks(
     points cross the network once per range and block, not once per frame.
     Columns: ``ctx`` columns, ``track_id, frame, file_name, class, points``.
     """
+    return fill_states(t, track_states(t, ctx, selective=selective), deleted)
+
+
+def fill_states(t: Tables, states: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
+    """Expand track states (see :func:`track_states`) to the live frames they hold on.
+
+    Columns: those of ``states`` without ``visible`` and ``next_frame``, with
+    ``frame`` the live frame, and ``file_name`` and ``points`` added.
+    """
     deleted = deleted_frames(t.data) if deleted is None else deleted
     live = images(t).join(deleted, ["data_id", "frame"], "left_anti")
-    ranges = visible_ranges(track_states(t, ctx, selective=selective)).drop("frame", "next_frame")
+    ranges = visible_ranges(states).drop("frame", "next_frame")
     return (
         frames_in_ranges(ranges, live, "data_id", "lo", "hi", block=FILL_BLOCK)
         .withColumn("points", F.explode("visible"))

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from framelabels.functions.frames import check_mode
 from framelabels.operators.annotations import shape_labels, track_keyframes
-from framelabels.operators.frames import deleted_frames
+from framelabels.operators.boxes import area, box
+from framelabels.operators.frames import deleted_frames, frames_in_ranges
 from framelabels.operators.jobs import ACCEPTANCE, DEFAULT_PROJECTS, select_jobs
 from framelabels.operators.tracks import fill_tracks, reference_track_rows
 from framelabels.session import materialize
@@ -137,3 +138,32 @@ def reference_corrected_diff(t: Tables, project_ids: Sequence[int] = DEFAULT_PRO
             F.lit("corrected")
         ),
     )
+
+
+def detection_records(t: Tables, jobs: DataFrame) -> DataFrame:
+    """One record per image of the ``jobs``, with its size and its distinct objects.
+
+    Covers images on live frames, labelled or not.  Where several jobs share a
+    frame, the one updated last counts (then the greatest id), even without
+    objects.  ``objects`` holds class and box, sorted; rows whose points give no
+    box with area are left out.
+    """
+    jobs = materialize(jobs, "dataset-jobs")
+    live = t.image.select("data_id", "frame", F.col("path").alias("file_name"), "width", "height").join(
+        deleted_frames(t.data), ["data_id", "frame"], "left_anti"
+    )
+    ranges = jobs.select("job_id", "data_id", "start_frame", "stop_frame", "updated_date")
+    covering = frames_in_ranges(ranges, live, "data_id", "start_frame", "stop_frame")
+    records = covering.groupBy("data_id", "frame").agg(
+        F.max_by("job_id", F.struct("updated_date", "job_id")).alias("job_id"),
+        *(F.first(c).alias(c) for c in ("file_name", "width", "height")),
+    )
+    found = export_rows(t, jobs).select("job_id", "frame", "class", box(F.col("points")).alias("box"))
+    sides = [F.col("box")[s].alias(s) for s in ("x_min", "y_min", "x_max", "y_max")]
+    objects = found.where(area(F.col("box")) > 0).groupBy("job_id", "frame").agg(
+        F.array_sort(F.collect_set(F.struct("class", *sides))).alias("objects")
+    )
+    none = F.array().cast(objects.schema["objects"].dataType)
+    return records.join(objects, ["job_id", "frame"], "left").select(
+        "data_id", "frame", "job_id", "file_name", "width", "height", F.coalesce("objects", none).alias("objects")
+    )

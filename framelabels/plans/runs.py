@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from framelabels.functions.dates import utc_day
 from framelabels.operators import changes as C
+from framelabels.operators import drift as D
 from framelabels.operators import frames as FR
+from framelabels.operators import overlaps as O
 from framelabels.operators import quality as Q
 from framelabels.operators import stats as S
 from framelabels.operators import tracks as TR
@@ -129,6 +131,14 @@ def export_with_lineage(spark: SparkSession, root: str, target: str | None = Non
     )
 
 
+def detection_dataset(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The accepted dataset as one record per image with its objects' boxes, written as a table."""
+    t = open_tables(spark, root)
+    target = target or new_run_dir(spark, "detection-dataset")
+    E.detection_records(t, select_jobs(t, DEFAULT_PROJECTS, stage=ACCEPTANCE)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def export_row_index(spark: SparkSession, root: str) -> DataFrame:
     """All-stage export rows numbered 0..n-1 in the published order."""
     t = open_tables(spark, root)
@@ -373,6 +383,18 @@ def track_length_stats(spark: SparkSession, root: str) -> DataFrame:
     return TR.track_length_stats(t, _job_context(t))
 
 
+def stitch_video_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """One identity per object across the overlapping jobs of a video, for every exported track."""
+    t = open_tables(spark, root)
+    return O.stitch_video_tracks(t, _job_context(t))
+
+
+def held_box_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Where exported boxes lag behind moving objects, to find tracks that need more keyframes."""
+    t = open_tables(spark, root)
+    return D.held_box_drift(t, _job_context(t))
+
+
 # --- data checks -------------------------------------------------------------------
 
 
@@ -399,6 +421,12 @@ def annotation_geometry_check(spark: SparkSession, root: str, target: str | None
     return spark.read.parquet(target)
 
 
+def annotator_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far two exported jobs that label the same frames agree on the objects there."""
+    t = open_tables(spark, root)
+    return O.annotator_agreement(t, select_jobs(t, DEFAULT_PROJECTS))
+
+
 def annotations_on_deleted_frames(spark: SparkSession, root: str) -> DataFrame:
     """Shapes and keyframes stored on frames their media item marks as deleted."""
     return Q.annotations_on_deleted_frames(open_tables(spark, root))
@@ -529,3 +557,17 @@ def daily_dataset_changes(spark: SparkSession, root: str, target: str | None = N
     counts = rows.groupBy("job_id").agg(F.count("*").alias("rows"))
     present = F.when(F.col("action") == "remove", 0).otherwise(F.coalesce("rows", F.lit(0)))
     return found.join(counts, "job_id", "left").select("day", "job_id", "action", present.cast("long").alias("rows"))
+
+
+def dataset_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every row that the accepted dataset held, with its first and last day there, written as one table.
+
+    ``changes.dataset_on`` reads the dataset of any day from it.
+    """
+    t = open_tables(spark, root)
+    target = target or new_run_dir(spark, "dataset-history")
+    jobs = select_jobs(t, DEFAULT_PROJECTS)
+    periods = materialize(C.dataset_periods(C.changes_of_jobs(read_job_changes(spark, root), jobs)), "dataset-periods")
+    rows = E.export_rows(t, jobs.join(periods, "job_id", "left_semi")).select("job_id", *E.EXPORT_COLUMNS)
+    rows.join(periods, "job_id").write.parquet(target)
+    return spark.read.parquet(target)

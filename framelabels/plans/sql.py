@@ -547,7 +547,136 @@ SELECT project_id, count(*) AS jobs, count(accepted) AS accepted_jobs,
        count(*) FILTER (sent_back) AS sent_back_jobs, median((accepted - first) / 3.6e9) AS median_hours
 FROM jobs GROUP BY project_id"""
 
+# The smallest upright rectangle around "x1,y1,x2,y2,...", null unless that is an even count of numbers.
+def _boxes(name: str, source: str) -> str:
+    """A CTE ``name`` holding the rows of ``source`` with the sides and the area of their box."""
+    number = r"\s*[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\s*"
+    return f"""{name}_numbers AS (
+  SELECT *, string_split(points, ',') AS parts,
+         CASE WHEN len(parts) % 2 = 0 AND list_aggregate([regexp_full_match(x, '{number}') FOR x IN parts], 'bool_and')
+              THEN [CAST(trim(x) AS DOUBLE) FOR x IN parts] END AS numbers
+  FROM {source}
+), {name} AS (
+  SELECT * EXCLUDE (parts, numbers),
+         list_min(list_slice(numbers, 1, len(numbers), 2)) AS x_min, list_min(list_slice(numbers, 2, len(numbers), 2)) AS y_min,
+         list_max(list_slice(numbers, 1, len(numbers), 2)) AS x_max, list_max(list_slice(numbers, 2, len(numbers), 2)) AS y_max,
+         (x_max - x_min) * (y_max - y_min) AS area
+  FROM {name}_numbers
+)"""
+
+
+_COMMON = (
+    "greatest(0, least(a.x_max, b.x_max) - greatest(a.x_min, b.x_min))"
+    " * greatest(0, least(a.y_max, b.y_max) - greatest(a.y_min, b.y_min))"
+)
+_OVERLAPPING = f"a.area > 0 AND b.area > 0 AND {_COMMON} / (a.area + b.area - {_COMMON}) >= 0.5"
+
+ANNOTATOR_AGREEMENT_SQL = f"""{_export_ctes(_ANY)}, numbered AS (
+  SELECT row_number() OVER () AS id, job_id, frame, class, points FROM lineage
+), {_boxes("boxes", "numbered")}, shared AS (
+  SELECT a.job_id AS job_a, b.job_id AS job_b, a.frame
+  FROM live a JOIN live b ON a.data_id = b.data_id AND a.frame = b.frame AND a.job_id < b.job_id
+), on_a AS (
+  SELECT s.*, x.* EXCLUDE (job_id, frame) FROM shared s JOIN boxes x ON x.job_id = s.job_a AND x.frame = s.frame
+), on_b AS (
+  SELECT s.*, x.* EXCLUDE (job_id, frame) FROM shared s JOIN boxes x ON x.job_id = s.job_b AND x.frame = s.frame
+), met AS (
+  SELECT a.job_a, a.job_b, a.id AS id_a, b.id AS id_b FROM on_a a
+  JOIN on_b b ON a.job_a = b.job_a AND a.job_b = b.job_b AND a.frame = b.frame AND a.class = b.class AND {_OVERLAPPING}
+), counted AS (
+  SELECT job_a, job_b, count(*) AS frames,
+         (SELECT count(*) FROM on_a x WHERE x.job_a = s.job_a AND x.job_b = s.job_b) AS objects_a,
+         (SELECT count(*) FROM on_b x WHERE x.job_a = s.job_a AND x.job_b = s.job_b) AS objects_b,
+         (SELECT count(DISTINCT id_a) FROM met x WHERE x.job_a = s.job_a AND x.job_b = s.job_b) AS matched_a,
+         (SELECT count(DISTINCT id_b) FROM met x WHERE x.job_a = s.job_a AND x.job_b = s.job_b) AS matched_b
+  FROM shared s GROUP BY job_a, job_b
+)
+SELECT *, CASE WHEN objects_a + objects_b > 0 THEN (matched_a + matched_b) / (objects_a + objects_b) END AS agreement
+FROM counted"""
+
+STITCH_VIDEO_TRACKS_SQL = f"""{_export_ctes("TRUE").replace("WITH", "WITH RECURSIVE", 1)}, placed AS (
+  SELECT r.*, c.data_id FROM track_rows r JOIN ctx c ON c.job_id = r.job_id
+), {_boxes("boxes", "placed")}, links AS (
+  SELECT DISTINCT a.track_id AS a, b.track_id AS b FROM boxes a
+  JOIN boxes b ON a.data_id = b.data_id AND a.frame = b.frame AND a.class = b.class AND a.job_id != b.job_id AND {_OVERLAPPING}
+), reached AS (
+  SELECT DISTINCT track_id, track_id AS other FROM track_rows
+  UNION
+  SELECT r.track_id, l.b FROM reached r JOIN links l ON l.a = r.other
+), objects AS (
+  SELECT track_id, min(other) AS object_id FROM reached GROUP BY track_id
+), whole AS (
+  SELECT object_id, count(DISTINCT o.track_id) AS tracks, min(frame) AS first_frame, max(frame) AS last_frame
+  FROM objects o JOIN track_rows r ON r.track_id = o.track_id GROUP BY object_id
+)
+SELECT DISTINCT o.track_id, r.job_id, object_id, tracks, first_frame, last_frame
+FROM objects o JOIN whole USING (object_id) JOIN track_rows r ON r.track_id = o.track_id"""
+
+HELD_BOX_DRIFT_SQL = f"""{_export_ctes("TRUE")}, flagged AS (
+  SELECT track_id, frame, outside, points FROM engine_trackedshape WHERE outside IS NOT NULL
+), {_boxes("boxes", "flagged")}, keyed AS (
+  SELECT track_id, frame, min({{'x_min': x_min, 'y_min': y_min, 'x_max': x_max, 'y_max': y_max}}) AS held,
+         bool_and(NOT outside AND coalesce(area, 0) > 0) AND count(DISTINCT (x_min, y_min, x_max, y_max)) = 1 AS clear
+  FROM boxes GROUP BY track_id, frame
+), pairs AS (
+  SELECT *, lead(frame) OVER w AS to_frame, lead(held) OVER w AS next, lead(clear) OVER w AS next_clear
+  FROM keyed WINDOW w AS (PARTITION BY track_id ORDER BY frame)
+), shown AS (SELECT DISTINCT job_id, track_id, frame FROM track_rows), moved AS (
+  SELECT s.job_id, p.track_id, p.frame AS from_frame, p.to_frame, (s.frame - p.frame) / (p.to_frame - p.frame) AS way,
+         {{'x_min': held.x_min, 'y_min': held.y_min, 'x_max': held.x_max, 'y_max': held.y_max,
+           'area': (held.x_max - held.x_min) * (held.y_max - held.y_min)}} AS a,
+         held.x_min + way * (next.x_min - held.x_min) AS x_min, held.x_max + way * (next.x_max - held.x_max) AS x_max,
+         held.y_min + way * (next.y_min - held.y_min) AS y_min, held.y_max + way * (next.y_max - held.y_max) AS y_max
+  FROM pairs p JOIN shown s ON s.track_id = p.track_id AND s.frame > p.frame AND s.frame < p.to_frame
+  WHERE clear AND next_clear
+), fits AS (
+  SELECT * EXCLUDE (a, way), {_COMMON.replace("b.", "")} AS common,
+         common / (a.area + (x_max - x_min) * (y_max - y_min) - common) AS fit
+  FROM moved
+)
+SELECT job_id, track_id, from_frame, to_frame, count(*) AS frames, avg(fit) AS mean_overlap, min(fit) AS min_overlap
+FROM fits GROUP BY job_id, track_id, from_frame, to_frame"""
+
+DETECTION_DATASET_SQL = f"""{_export_ctes(_ACCEPTED)}, {_boxes("boxes", "lineage")}, chosen AS (
+  SELECT lv.data_id, lv.frame, arg_max(lv.job_id, (c.updated_date, c.job_id)) AS job_id
+  FROM live lv JOIN sel c ON c.job_id = lv.job_id GROUP BY lv.data_id, lv.frame
+)
+SELECT c.data_id, c.frame, c.job_id, i.path AS file_name, i.width, i.height,
+       coalesce(list_sort(list_distinct(list((x.class, x.x_min, x.y_min, x.x_max, x.y_max)) FILTER (x.area > 0))), []) AS objects
+FROM chosen c JOIN engine_image i ON i.data_id = c.data_id AND i.frame = c.frame
+LEFT JOIN boxes x ON x.job_id = c.job_id AND x.frame = c.frame GROUP BY ALL"""
+
+# The stage of a job's latest change; rows with one id are one change.
+_LATEST_STAGES = """standing AS (
+  SELECT job_id, arg_max(stage, (updated_date, id)) AS latest FROM engine_jobchange GROUP BY job_id
+)"""
+
+STREAM_ACCEPTED_DATASET_SQL = f"""{_export_ctes(_ANY)}, {_LATEST_STAGES}
+SELECT x.job_id, file_name, class, points FROM lineage x JOIN standing s ON s.job_id = x.job_id WHERE latest = 'acceptance'"""
+
+# Membership looked up anew at the start of every day, then joined into runs of successive days.
+DATASET_HISTORY_SQL = f"""{_export_ctes(_ANY)}, changed AS (
+  SELECT DISTINCT id, job_id, stage, timezone('UTC', updated_date) AS moment FROM engine_jobchange
+), days AS (
+  SELECT CAST(unnest(generate_series(min(moment)::DATE, max(moment)::DATE + 2, INTERVAL 1 DAY)) AS DATE) AS day FROM changed
+), standing AS (
+  SELECT d.day, c.job_id, arg_max(c.stage, (c.moment, c.id)) AS stage
+  FROM days d JOIN changed c ON c.moment < d.day GROUP BY d.day, c.job_id
+), members AS (
+  SELECT job_id, day, day - CAST(row_number() OVER (PARTITION BY job_id ORDER BY day) AS INTEGER) AS run
+  FROM standing WHERE stage = 'acceptance'
+), runs AS (
+  SELECT job_id, min(day) AS first_date, nullif(max(day), (SELECT max(day) FROM days)) AS last_date
+  FROM members GROUP BY job_id, run
+)
+SELECT x.job_id, file_name, class, points, first_date, last_date FROM lineage x JOIN runs r ON r.job_id = x.job_id"""
+
 ORACLE_SQL = {
+    "annotator_agreement": ANNOTATOR_AGREEMENT_SQL,
+    "stitch_video_tracks": STITCH_VIDEO_TRACKS_SQL,
+    "held_box_drift": HELD_BOX_DRIFT_SQL,
+    "detection_dataset": DETECTION_DATASET_SQL,
+    "dataset_history": DATASET_HISTORY_SQL,
     "review_turnaround": REVIEW_TURNAROUND_SQL,
     "export_validated": EXPORT_VALIDATED_SQL,
     "export_all": EXPORT_ALL_SQL,
@@ -588,6 +717,8 @@ ORACLE_SQL = {
     "daily_job_updates": DAILY_JOB_UPDATES_SQL,
     "stream_job_updates_daily": STREAM_JOB_UPDATES_DAILY_SQL,
     "stream_accepted_export": STREAM_ACCEPTED_EXPORT_SQL,
+    "stream_accepted_dataset": STREAM_ACCEPTED_DATASET_SQL,
+    "stream_keyframe_fill": FILL_TRACKS_SQL,
     "tracks_entering_segment": TRACKS_ENTERING_SEGMENT_SQL,
     "track_spans": TRACK_SPANS_SQL,
     "track_length_stats": TRACK_LENGTH_STATS_SQL,

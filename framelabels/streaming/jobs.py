@@ -10,9 +10,11 @@ return the result read back from the sink.
 
 from __future__ import annotations
 
-import sys
+import hashlib
 import json
-from collections.abc import Iterator
+import sys
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
@@ -24,13 +26,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark import cloudpickle
 
 from framelabels.functions.dates import utc_day
-from framelabels.operators.annotations import images, job_tracks
-from framelabels.operators.frames import deleted_frames, expand_range
+from framelabels.operators.annotations import job_tracks
 from framelabels.operators.jobs import ACCEPTANCE, DEFAULT_PROJECTS, job_context, select_jobs
+from framelabels.operators.tracks import fill_states
 from framelabels.plans.exports import export_rows
-from framelabels.schema import TABLE_SCHEMAS
-from framelabels.session import configure, new_run_dir
-from framelabels.sources.tables import Tables, read_table
+from framelabels.schema import CHANGE_SCHEMA, TABLE_SCHEMAS
+from framelabels.session import configure, materialize, new_run_dir, staging
+from framelabels.sources.tables import Tables, read_table, read_tables
 
 # Python workers may not have this package installed; ship these functions by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,7 +45,7 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: i
     ``<name>-<n>.parquet``; a trigger takes all that have arrived, or
     ``files_per_trigger`` of them in arrival order.
     """
-    stream = spark.readStream.schema(TABLE_SCHEMAS[name])
+    stream = spark.readStream.schema(CHANGE_SCHEMA if name == "engine_jobchange" else TABLE_SCHEMAS[name])
     if files_per_trigger is not None:
         stream = stream.option("maxFilesPerTrigger", files_per_trigger)
     return stream.parquet("%s/{%s.parquet,%s-*.parquet}" % (root.rstrip("/"), name, name))
@@ -67,9 +69,13 @@ def _batch_writer(target: str, build=None):
 
 
 def _drain(stream: DataFrame, mode: str, target: str, checkpoint: str, build=None) -> None:
+    _drain_into(_batch_writer(target, build), stream, mode, checkpoint)
+
+
+def _drain_into(write: Callable[[DataFrame, int], None], stream: DataFrame, mode: str, checkpoint: str) -> None:
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(_batch_writer(target, build))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -141,13 +147,16 @@ def _export_jobs(t: Tables, job_rows: DataFrame, project_ids=DEFAULT_PROJECTS) -
     """
     tb = t.replace(job=job_rows.select(*TABLE_SCHEMAS["engine_job"].names))
     jobs = select_jobs(tb, project_ids, stage=ACCEPTANCE)
+    return export_rows(_near_jobs(tb, jobs), jobs)
+
+
+def _near_jobs(t: Tables, jobs: DataFrame) -> Tables:
+    """``t`` with shapes and tracks limited to the range of the jobs' ids."""
     lo, hi = jobs.agg(F.min("job_id"), F.max("job_id")).first()
-    if lo is not None:
-        tb = tb.replace(
-            shape=tb.shape.where(F.col("job_id").between(lo, hi)),
-            track=tb.track.where(F.col("job_id").between(lo, hi)),
-        )
-    return export_rows(tb, jobs)
+    if lo is None:
+        return t
+    between = F.col("job_id").between(lo, hi)
+    return t.replace(shape=t.shape.where(between), track=t.track.where(between))
 
 
 def run_accepted_export(
@@ -225,6 +234,60 @@ def run_daily_export_watermarked(
     return _read_batches(spark, target, DAILY_EXPORT_SCHEMA).select(*DAILY_EXPORT_SCHEMA.names)
 
 
+# --- accepted dataset that follows the log of job changes ----------------------------------
+
+
+def latest_stages(changes: DataFrame) -> DataFrame:
+    """Each job's stage after its latest change (by time, then id), however late that arrives."""
+    return changes.groupBy("job_id").agg(F.max_by("stage", F.struct("updated_date", "id")).alias("stage"))
+
+
+def read_accepted_dataset(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of the jobs that stand accepted now, of a dataset kept by :func:`run_accepted_dataset`.
+
+    A job's rows count if its latest decision accepted it and wrote them, so a
+    batch shows as a whole once its decisions are written.
+    """
+    decisions = _read_batches(spark, f"{target}/jobs", DECISION_SCHEMA)
+    current = decisions.groupBy("job_id").agg(F.max("batch_id").alias("batch_id"), F.max_by("accepted", "batch_id").alias("accepted"))
+    rows = _read_batches(spark, f"{target}/rows", STREAM_EXPORT_SCHEMA)
+    return rows.join(current.where("accepted"), ["job_id", "batch_id"], "left_semi").select(*STREAM_EXPORT_SCHEMA.names)
+
+
+DECISION_SCHEMA = T.StructType([T.StructField("job_id", T.LongType()), T.StructField("accepted", T.BooleanType())])
+
+
+def run_accepted_dataset(
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep the dataset of accepted jobs current while job changes arrive.
+
+    A job that becomes accepted is exported; one sent back is withdrawn; one
+    changed while accepted is exported anew.  The stream's state is one stage
+    per job.  Returns the dataset as it stands after all changes so far.
+    """
+    configure(spark)
+    t = read_tables(spark, root)
+    target = target or new_run_dir(spark, "stream-dataset")
+    checkpoint = checkpoint or new_run_dir(spark, "stream-dataset-checkpoint")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with staging(spark):
+            decided = materialize(batch.select("job_id", F.coalesce(F.col("stage") == ACCEPTANCE, F.lit(False)).alias("accepted")), "decisions")
+            jobs = select_jobs(t, DEFAULT_PROJECTS).join(decided.where("accepted"), "job_id", "left_semi")
+            rows = export_rows(_near_jobs(t, jobs), jobs).select(*STREAM_EXPORT_SCHEMA.names)
+            rows.write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")
+            decided.write.mode("overwrite").parquet(f"{target}/jobs/batch_id={batch_id}")
+
+    changes = table_stream(spark, root, "engine_jobchange", files_per_trigger)
+    _drain_into(publish, latest_stages(changes), "update", checkpoint)
+    return read_accepted_dataset(spark, target)
+
+
 # --- keyframe fill as keyframes arrive ------------------------------------------------------
 
 SPAN_SCHEMA = T.StructType(
@@ -235,57 +298,73 @@ SPAN_SCHEMA = T.StructType(
         T.StructField("visible", T.ArrayType(T.StringType())),
     ]
 )
-SPAN_STATE = T.StructType(
-    [
-        T.StructField("frame", T.IntegerType()),
-        T.StructField("visible", T.StringType()),
-    ]
-)
+SPAN_STATE = T.StructType([T.StructField("known", T.StringType())])
+
+
+def _mark(points: str) -> str:
+    return hashlib.blake2b(points.encode(), digest_size=16).hexdigest()
 
 
-def _close_spans(
-    key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state
-) -> Iterator[pd.DataFrame]:
-    """Per track: emit the span of the previous keyframe once the next one is known.
+def _follow_track(known: dict, arrived: dict[int, set[str]]) -> list[tuple]:
+    """Spans ``(key_frame, next_frame, visible)`` that a track's new keyframes settle, shorten or open.
 
-    State keeps the latest effective keyframe frame and its visible points.
-    Keyframes behind that frame arrived too late to change emitted spans and
-    are ignored.
+    ``known`` is updated: ``frames`` maps each keyframe seen to marks of its
+    visible points, ``open`` holds the points of the last one.
     """
-    track_id = int(key[0])
-    frames: dict[int, set[str]] = {}
-    for pdf in batches:
-        for frame, outside, points in zip(pdf["frame"], pdf["outside"], pdf["points"]):
+    frames = {int(f): set(marks) for f, marks in known["frames"].items()}
+    last, held = max(frames, default=None), known["open"]
+    new = {f: {p for p in points if _mark(p) not in frames.get(f, ())} for f, points in arrived.items()}
+    order = sorted({*frames, *arrived})
+    following = dict(zip(order, order[1:]))
+    if last is not None:
+        new[last] = new.get(last, set()) | set(held)
+    out = []
+    for frame, points in new.items():
+        if frame in following and points:
+            out.append((frame, following[frame], sorted(points)))
+        before = bisect_left(order, frame) - 1
+        # A keyframe between known ones ends the span before it, which was told to last longer.
+        if frame not in frames and before >= 0 and order[before] in frames and order[before] != last:
+            out.append((order[before], frame, []))
+    end = order[-1]
+    if end != last or new[end] != set(held):
+        out.append((end, None, sorted(new[end])))
+    for frame, points in arrived.items():
+        frames.setdefault(frame, set()).update(map(_mark, points))
+    known["frames"], known["open"] = {f: sorted(marks) for f, marks in frames.items()}, sorted(new[end])
+    return out
+
+
+def _settle_spans(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    arrived: dict[int, set[str]] = {}
+    for rows in batches:
+        for frame, outside, points in zip(rows["frame"], rows["outside"], rows["points"]):
             if outside is None or pd.isna(outside):
                 continue
-            entry = frames.setdefault(int(frame), set())
+            entry = arrived.setdefault(int(frame), set())
             if not bool(outside) and points is not None:
                 entry.add(points)
-    last_frame, last_visible = None, None
-    if state.exists:
-        last_frame, encoded = state.get
-        last_visible = json.loads(encoded)
-    out = []
-    for frame in sorted(frames):
-        if last_frame is not None and frame < last_frame:
-            continue
-        if last_frame is not None and frame == last_frame:
-            last_visible = sorted(set(last_visible) | frames[frame])
-            continue
-        if last_frame is not None and last_visible:
-            out.append((track_id, last_frame, frame, last_visible))
-        last_frame, last_visible = frame, sorted(frames[frame])
-    if last_frame is not None:
-        state.update((last_frame, json.dumps(last_visible)))
-    yield pd.DataFrame(out, columns=SPAN_SCHEMA.names)
-
-
-def closed_spans(keyframes: DataFrame) -> DataFrame:
-    """Stream of ``(track_id, key_frame, next_frame, visible)`` spans, closed by the next keyframe."""
+    spans = []
+    if arrived:
+        known = json.loads(state.get[0]) if state.exists else {"frames": {}, "open": []}
+        spans = _follow_track(known, arrived)
+        state.update((json.dumps(known),))
+    if spans:
+        yield pd.DataFrame([(int(key[0]), *span) for span in spans], columns=SPAN_SCHEMA.names).astype({"next_frame": "Int32"})
+
+
+def settled_spans(keyframes: DataFrame) -> DataFrame:
+    """Stream of what new keyframes tell about their tracks' spans.
+
+    ``visible`` points hold from ``key_frame`` until before ``next_frame``.  A
+    row without points shortens spans of this keyframe told before.  A row
+    without ``next_frame`` holds the points of the track's last keyframe so far.
+    The state holds a track's keyframe numbers with short marks of their points.
+    """
     return keyframes.select("track_id", "frame", "outside", "points").groupBy(
         "track_id"
     ).applyInPandasWithState(
-        _close_spans, SPAN_SCHEMA, SPAN_STATE, "append", GroupStateTimeout.NoTimeout
+        _settle_spans, SPAN_SCHEMA, SPAN_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -302,32 +381,51 @@ FILL_SCHEMA = T.StructType(
 
 
 def fill_spans(t: Tables, spans: DataFrame) -> DataFrame:
-    """Expand closed spans to the live frames (with images) of each track's job."""
+    """Expand spans to the live frames (with images) of each track's job; ``key_frame`` is kept."""
     ctx = job_context(t).select("job_id", "data_id", "start_frame", "stop_frame")
-    tracks = job_tracks(t, ctx)
-    ranged = spans.join(tracks, "track_id").select(
-        "job_id", "track_id", "data_id", "class", "visible",
-        F.greatest("key_frame", "start_frame").alias("lo"),
-        F.least(F.col("next_frame") - 1, F.col("stop_frame")).alias("hi"),
-    )
-    frames = expand_range(ranged, "lo", "hi", "frame").join(
-        deleted_frames(t.data), ["data_id", "frame"], "left_anti"
-    )
-    return (
-        frames.join(images(t), ["data_id", "frame"])
-        .select("job_id", "track_id", "frame", "file_name", "class", F.explode("visible").alias("points"))
-    )
+    states = spans.withColumn("frame", F.col("key_frame")).join(job_tracks(t, ctx), "track_id")
+    return fill_states(t, states).select(*FILL_SCHEMA.names, "key_frame")
+
+
+def read_keyframe_fill(spark: SparkSession, t: Tables, target: str) -> DataFrame:
+    """All frames of all tracks as far as the keyframes tell by now, of a fill kept by :func:`run_keyframe_fill`.
+
+    Frames written too far because a keyframe came late are left out, and each
+    track's last keyframe holds until its job's segment ends.
+    """
+    spans = _read_batches(spark, f"{target}/spans", SPAN_SCHEMA)
+    frames = _read_batches(spark, f"{target}/frames", T.StructType([*FILL_SCHEMA.fields, SPAN_SCHEMA["key_frame"]]))
+    shortened = spans.where("next_frame is not null and size(visible) = 0")
+    ends = shortened.groupBy("track_id", "key_frame").agg(F.min("next_frame").alias("until"))
+    settled = frames.join(ends, ["track_id", "key_frame"], "left").where("until is null or frame < until")
+    last = spans.where("next_frame is null").groupBy("track_id").agg(F.max_by(F.struct("key_frame", "next_frame", "visible"), "batch_id").alias("span"))
+    held = fill_spans(t, last.select("track_id", "span.*"))
+    return settled.select(*FILL_SCHEMA.names).unionByName(held.select(*FILL_SCHEMA.names))
 
 
 def run_keyframe_fill(
-    spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Fill tracks while keyframes stream in; frames are emitted once a span closes."""
+    """Fill tracks while keyframes stream in; a track's frames are written once its next keyframe is known.
+
+    Keyframes may arrive in any order and repeatedly.  Returns the fill as it
+    stands after all keyframes so far, equal to ``fill_tracks`` over them.
+    """
     configure(spark)
     t = static_tables(spark, root, "engine_trackedshape")
-    t = t.replace(job=read_table(spark, root, "engine_job"))
     target = target or new_run_dir(spark, "stream-fill")
     checkpoint = checkpoint or new_run_dir(spark, "stream-fill-checkpoint")
-    spans = closed_spans(table_stream(spark, root, "engine_trackedshape"))
-    _drain(spans, "append", target, checkpoint, lambda batch: fill_spans(t, batch))
-    return _read_batches(spark, target, FILL_SCHEMA).select(*FILL_SCHEMA.names)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Written first and read back, so that the stream's state is advanced once a batch.
+        batch.write.mode("overwrite").parquet(f"{target}/spans/batch_id={batch_id}")
+        spans = spark.read.schema(SPAN_SCHEMA).parquet(f"{target}/spans/batch_id={batch_id}")
+        settled = fill_spans(t, spans.where("next_frame is not null and size(visible) > 0"))
+        settled.write.mode("overwrite").parquet(f"{target}/frames/batch_id={batch_id}")
+
+    _drain_into(write, settled_spans(table_stream(spark, root, "engine_trackedshape", files_per_trigger)), "append", checkpoint)
+    return read_keyframe_fill(spark, t, target)

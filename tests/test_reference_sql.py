@@ -12,6 +12,8 @@ from tests.compare import duck_bag, duck_connection, spark_bag
 JOBS = {
     "stream_job_updates_daily": streams.run_job_updates_daily,
     "stream_accepted_export": streams.run_accepted_export,
+    "stream_accepted_dataset": streams.run_accepted_dataset,
+    "stream_keyframe_fill": streams.run_keyframe_fill,
 }
 
 

@@ -1,7 +1,9 @@
 """Streaming jobs: equal to batch results, exactly once across restarts."""
 
 import glob
+import json
 import os
+import random
 import shutil
 import tempfile
 from collections import Counter
@@ -70,13 +72,91 @@ def test_accepted_export_exactly_once_after_restart(spark, source):
     assert bag(got, cols) == bag(want, cols)
 
 
-def test_keyframe_fill_stream_is_the_closed_part_of_the_fill(spark, source):
-    streamed = bag(S.run_keyframe_fill(spark, source), ("job_id", "track_id", "frame", "points"))
-    batch = runs.fill_tracks(spark, source)
-    t = read_tables(spark, source)
-    last = t.keyframe.where(F.col("outside").isNotNull()).groupBy("track_id").agg(F.max("frame").alias("last"))
-    closed = batch.join(last, "track_id").where(F.col("frame") < F.col("last"))
-    assert streamed == bag(closed, ("job_id", "track_id", "frame", "points"))
+FILL = ("job_id", "track_id", "frame", "file_name", "class", "points")
+
+
+def without(source, name):
+    """A folder with links to every table of ``source`` but one."""
+    folder = tempfile.mkdtemp(prefix="framelabels-stream-")
+    for table in os.listdir(source):
+        if table.startswith("engine_") and table != f"{name}.parquet":
+            os.symlink(os.path.join(source, table), os.path.join(folder, table))
+    return folder
+
+
+def test_keyframe_fill_stream_equals_the_fill(spark, source):
+    assert bag(S.run_keyframe_fill(spark, source), FILL) == bag(runs.fill_tracks(spark, source), FILL)
+
+
+def test_keyframes_in_any_order_with_repeats_and_a_restart(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    folder = without(source, "engine_trackedshape")
+    target, checkpoint = tempfile.mkdtemp(prefix="framelabels-out-"), tempfile.mkdtemp(prefix="framelabels-cp-")
+    rows = spark.read.parquet(os.path.join(source, "engine_trackedshape.parquet"))
+    for part, dealt in enumerate([rows.where(F.xxhash64("track_id", "frame", "points") % 3 == k) for k in (1, -2, 0, 2, -1)]):
+        dealt.unionByName(rows.where(F.xxhash64("points") % 5 == part)).write.parquet(f"{folder}/engine_trackedshape-{part}.parquet")
+        if part == 1:
+            S.run_keyframe_fill(spark, folder, target, checkpoint, files_per_trigger=1)
+    got = S.run_keyframe_fill(spark, folder, target, checkpoint, files_per_trigger=1)
+    assert bag(got, FILL) == bag(runs.fill_tracks(spark, source), FILL)
+
+
+def test_spans_of_a_track_follow_keyframes_in_any_order():
+    """Told spans, cut where they were shortened, give the step function of all keyframes seen."""
+    rng = random.Random(4)
+    for _ in range(300):
+        rows = [(rng.randrange(12), rng.choice(["a", "b", None])) for _ in range(rng.randrange(1, 12))]
+        known, told, cuts, last = {"frames": {}, "open": []}, [], {}, None
+        arrivals = [*rows, *rng.choices(rows, k=3)]
+        while arrivals:
+            batch = {}
+            for frame, points in [arrivals.pop() for _ in range(min(len(arrivals), rng.randrange(1, 5)))]:
+                batch.setdefault(frame, set()).update([points] if points else [])
+            for key, stop, points in S._follow_track(known, batch):
+                if stop is None:
+                    last = (key, points)
+                elif points:
+                    told += [(key, f, p) for f in range(key, stop) for p in points]
+                else:
+                    cuts[key] = min(stop, cuts.get(key, stop))
+            known = json.loads(json.dumps(known))
+        got = [(f, p) for key, f, p in told if f < cuts.get(key, 99)] + [(f, p) for f in range(last[0], 15) for p in last[1]]
+        states = {f: {p for g, p in rows if g == f and p} for f, _ in rows}
+        want = [(f, p) for f in range(15) for g in [max((g for g in states if g <= f), default=None)] if g is not None for p in states[g]]
+        assert sorted(got) == sorted(want)
+
+
+def test_accepted_dataset_follows_changes(spark, source):
+    """Acceptances arrive before all other changes and partly twice; the second run withdraws jobs."""
+    folder = without(source, "engine_jobchange")
+    target, checkpoint = tempfile.mkdtemp(prefix="framelabels-out-"), tempfile.mkdtemp(prefix="framelabels-cp-")
+    changes = spark.read.parquet(os.path.join(source, "engine_jobchange.parquet"))
+    # Made up for the test: a tenth of the jobs is sent back at last.
+    back = changes.where("job_id % 10 = 8").groupBy("job_id").agg(F.max("id").alias("id"), F.max("updated_date").alias("updated_date"))
+    sent_back = back.selectExpr("id + 1000000 AS id", "job_id", "'validation' AS stage", "'rejected' AS state", "updated_date")
+    changes = changes.unionByName(sent_back)
+    accepting, half = F.col("stage") == "acceptance", F.pmod(F.xxhash64("id"), F.lit(2)) == 0
+    parts = [changes.where(c) for c in (accepting & half, accepting & ~half, ~accepting & half, ~accepting & ~half)]
+    cols = ("job_id", "file_name", "class", "points")
+
+    def wanted(seen):
+        stages = {}
+        for r in seen.collect():
+            stages[r.job_id] = max(stages.get(r.job_id, ()), (r.updated_date, r.id, r.stage))
+        accepted = {job for job, change in stages.items() if change[2] == "acceptance"}
+        return Counter({row: n for row, n in everything.items() if row[0] in accepted}), accepted
+
+    everything = bag(runs.export_with_lineage(spark, source), cols)
+    for k in (0, 1):
+        parts[k].write.parquet(f"{folder}/engine_jobchange-{k}.parquet")
+    first = bag(S.run_accepted_dataset(spark, folder, target, checkpoint, files_per_trigger=1), cols)
+    want, before = wanted(parts[0].unionByName(parts[1]))
+    assert first == want
+    for k in (2, 3):
+        parts[k].unionByName(parts[0]).write.parquet(f"{folder}/engine_jobchange-{k}.parquet")
+    final = bag(S.run_accepted_dataset(spark, folder, target, checkpoint, files_per_trigger=1), cols)
+    want, after = wanted(changes)
+    assert final == want and before - after
 
 
 def test_watermarked_daily_export_is_within_the_accepted_export(spark, source):
