@@ -2,18 +2,18 @@
 
 A fingerprint is a polynomial hash read off prefix sums, so a window costs the
 same whatever its length.  :func:`repeated` finds which fingerprints occur
-elsewhere in a whole corpus: each task first settles what its own batch shows,
-sends at most one entry per fingerprint to the task owning that slice of the
-hash space, and gets back the ones found elsewhere.  A fingerprint shared by a
-third of the corpus therefore costs its owner one entry per batch.
+elsewhere in a whole corpus: each group of texts sends every fingerprint once to
+the task that owns its slice of the hash space, and gets back those found
+elsewhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,9 @@ SPACES[[9, 10, 11, 12, 13, 32]] = True
 #: Texts are hashed in groups of about this many bytes.
 GROUP_BYTES = 1 << 20
 
+#: Bytes of text whose fingerprints one slice of the hash space holds, about.
+SLICE_BYTES = 1 << 24
+
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -96,13 +99,6 @@ def as_bytes(texts: pd.Series) -> list[bytes]:
     return [t.encode() if isinstance(t, str) else b"" for t in texts]
 
 
-def unpack(parts) -> np.ndarray:
-    """One sorted array of the fingerprints in a list of binary values (null: none)."""
-    if parts is None or len(parts) == 0:
-        return np.zeros(0, np.uint64)
-    return np.sort(np.concatenate([np.frombuffer(p, np.uint64) for p in parts]))
-
-
 def contains(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each of ``values`` is in ``sorted_values``."""
     if not len(sorted_values):
@@ -111,91 +107,89 @@ def contains(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
     return sorted_values[np.minimum(at, len(sorted_values) - 1)] == values
 
 
-def _by_print(prints: np.ndarray, ids: np.ndarray):
-    """Entries ordered by fingerprint, then id, and the start of each fingerprint's run."""
-    order = np.lexsort((ids, prints))
-    prints, ids = prints[order], ids[order]
+def dealt(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, int]:
+    """Deal texts into groups, and fingerprints into slices, of sizes that don't depend on the cluster.
+
+    Returns the rows as ``id`` (long), ``data`` (UTF-8; null is empty) and
+    ``group``, and the number of slices.  All rows with one id share a group;
+    those without an id are spread by their text.
+    """
+    docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("data"))
+    size = docs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    key = F.when(F.col("id").isNull(), F.xxhash64("data")).otherwise(F.xxhash64("id"))
+    return docs.withColumn("group", F.pmod(key, F.lit(size // GROUP_BYTES + 1))), size // SLICE_BYTES + 1
+
+
+def ask(slices: int, group: int, prints: np.ndarray, owners: np.ndarray | None = None) -> pa.Table:
+    """A group's question where else its fingerprints occur, split by the slices that know.
+
+    Each fingerprint goes out once, with its smallest owner and whether
+    another owner (without ``owners``: another place) in the group has it.
+    """
+    order = np.argsort(prints, kind="stable") if owners is None else np.lexsort((owners, prints))
+    prints = prints[order]
     new = np.ones(len(prints), bool)
     new[1:] = prints[1:] != prints[:-1]
-    return prints, ids, np.flatnonzero(new), new
-
-
-def _settle(prints, ids, earlier):
-    """Split a batch's entries into those already known to repeat and those to ask about."""
-    prints, ids, first, new = _by_print(prints, ids)
-    if earlier:
-        lowest = ids[first][np.cumsum(new) - 1]
-        known, ask = ids > lowest, new
-    else:
-        known = (np.diff(np.append(first, len(ids))) > 1)[np.cumsum(new) - 1]
-        ask = new
-    return prints, ids, known, ask
-
-
-def repeated(
-    frame: DataFrame,
-    prints_of: Callable[[pd.DataFrame], Iterator[tuple[np.ndarray, np.ndarray]]],
-    earlier: bool = False,
-) -> DataFrame:
-    """Per id, the fingerprints that occur more than once in the whole corpus.
-
-    ``prints_of`` turns a batch of ``frame`` into arrays (ids, fingerprints).
-    With ``earlier`` only occurrences under a smaller id count.  Returns
-    ``id`` (long) and ``prints`` (list of binary values, each an array of
-    64-bit fingerprints); ids without any are left out.
-    """
-    buckets = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def deal(batches):
-        for batch in batches:
-            for ids, prints in prints_of(batch):
-                if not len(ids):
-                    continue
-                prints, ids, known, ask = _settle(prints, ids, earlier)
-                rows = []
-                if known.any():
-                    rows.append((int(prints[0] % np.uint64(buckets)), True, ids[known], prints[known], known[known]))
-                prints, ids, known = prints[ask], ids[ask], known[ask]
-                # The high bits choose the bucket, so that sorted entries stay together.
-                bucket = ((prints >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-                for b in np.flatnonzero(np.diff(cuts)):
-                    part = slice(cuts[b], cuts[b + 1])
-                    rows.append((int(b), False, ids[part], prints[part], known[part]))
-                yield pd.DataFrame(
-                    [(b, k, i.tobytes(), p.tobytes(), r.tobytes()) for b, k, i, p, r in rows],
-                    columns=["bucket", "known", "ids", "prints", "repeats"],
-                )
-
-    def answer(group: pd.DataFrame) -> pd.DataFrame:
-        def joined(rows, column, kind):
-            return np.frombuffer(b"".join(rows[column]), kind)
-
-        told, asked = group[group.known], group[~group.known]
-        prints, ids = joined(told, "prints", np.uint64), joined(told, "ids", np.int64)
-        if len(asked):
-            p, i, r = (joined(asked, c, k) for c, k in (("prints", np.uint64), ("ids", np.int64), ("repeats", bool)))
-            order = np.lexsort((i, p))
-            p, i, r = p[order], i[order], r[order]
-            new = np.ones(len(p), bool)
-            new[1:] = p[1:] != p[:-1]
-            first, run = np.flatnonzero(new), np.cumsum(new) - 1
-            if earlier:
-                found = i > i[first][run]
-            else:
-                several = np.logical_or.reduceat(r, first) | (np.diff(np.append(first, len(i))) > 1)
-                found = several[run] & ~r
-            prints, ids = np.concatenate([prints, p[found]]), np.concatenate([ids, i[found]])
-        order = np.argsort(ids, kind="stable")
-        prints, ids = prints[order], ids[order]
-        keys, first = np.unique(ids, return_index=True)
-        data, ends = prints.tobytes(), np.append(first, len(ids)) * 8
-        return pd.DataFrame({"id": keys, "part": [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]})
-
-    return (
-        frame.mapInPandas(deal, "bucket int, known boolean, ids binary, prints binary, repeats binary")
-        .groupBy("bucket")
-        .applyInPandas(answer, "id long, part binary")
-        .groupBy("id")
-        .agg(F.collect_list("part").alias("prints"))
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(prints)) - 1 if len(first) else first
+    several = last > first if owners is None else owners[order][last] > owners[order][first]
+    prints = prints[first]
+    lowest = np.zeros(0, np.int64) if owners is None else owners[order][first]
+    # The high bits choose the slice, so that sorted entries stay together.
+    owner = ((prints >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
+    cuts = np.searchsorted(owner, np.arange(slices + 1, dtype=np.uint64))
+    used = np.flatnonzero(np.diff(cuts))
+    columns = [[x[cuts[k] : cuts[k + 1]].tobytes() for k in used] for x in (prints, several, lowest)]
+    return pa.table(
+        [pa.array(used, pa.int64()), pa.array([group] * len(used), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
+        ["slice", "group", "prints", "several", "owners"],
     )
+
+
+#: Schema of what :func:`ask` returns.
+ASKED = "slice long, group long, prints binary, several binary, owners binary"
+
+
+def repeated(asked: DataFrame) -> DataFrame:
+    """For each group, those of its fingerprints that occur more than once in the corpus.
+
+    ``asked`` comes from :func:`ask`.  With owners, only fingerprints with
+    several owners count.  Returns ``group``, ``prints`` and ``owners`` (the
+    smallest in the corpus, if there are owners), in at most one row per group
+    and slice; a fingerprint that all texts share costs a slice one entry per group.
+    """
+
+    def answer(rows: pa.Table) -> pa.Table:
+        parts = {c: rows.column(c).to_pylist() for c in ("group", "prints", "several", "owners")}
+        prints = np.frombuffer(b"".join(parts["prints"]), np.uint64)
+        several, owners = np.frombuffer(b"".join(parts["several"]), bool), np.frombuffer(b"".join(parts["owners"]), np.int64)
+        owned = len(owners) > 0
+        order = np.lexsort((owners, prints)) if owned else np.argsort(prints, kind="stable")
+        new = np.ones(len(prints), bool)
+        new[1:] = prints[order][1:] != prints[order][:-1]
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(prints)) - 1
+        found = np.logical_or.reduceat(several[order], first)
+        found |= owners[order][last] > owners[order][first] if owned else last > first
+        run = np.empty(len(prints), np.int64)
+        run[order] = np.cumsum(new) - 1
+        known = found[run]
+        lowest = owners[order][first][run] if owned else owners
+        ends = np.cumsum([len(p) // 8 for p in parts["prints"]]).tolist()
+        told = []
+        for group, a, b in zip(parts["group"], [0, *ends[:-1]], ends, strict=True):
+            part = known[a:b]
+            if part.any():
+                told.append((group, prints[a:b][part].tobytes(), lowest[a:b][part].tobytes() if owned else b""))
+        groups, values, ids = zip(*told, strict=True) if told else ((), (), ())
+        return pa.table([pa.array(groups, pa.int64()), pa.array(values, pa.binary()), pa.array(ids, pa.binary())], ["group", "prints", "owners"])
+
+    return asked.groupBy("slice").applyInArrow(answer, "group long, prints binary, owners binary")
+
+
+def joined(told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A group's answers from :func:`repeated` as sorted fingerprints and their owners."""
+    prints = np.frombuffer(b"".join(told.column("prints").to_pylist()), np.uint64)
+    owners = np.frombuffer(b"".join(told.column("owners").to_pylist()), np.int64)
+    order = np.argsort(prints, kind="stable")
+    return prints[order], owners[order] if len(owners) else owners

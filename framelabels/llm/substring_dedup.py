@@ -10,7 +10,7 @@ place in both.  Only around shared anchors are whole windows compared.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,65 +53,58 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     anchor = window - PERIOD + 1
     if anchor < 1:
         raise ValueError(f"window must be at least {PERIOD}")
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-
-    def numbered(frame: DataFrame) -> DataFrame:
-        """Ids without nulls, which pandas would otherwise turn into floats."""
-        return frame.withColumns({"nameless": F.col("id").isNull(), "id": F.coalesce("id", F.lit(0))})
-
-    def anchors(batch: pd.DataFrame):
-        batch = batch[~batch.nameless]
-        texts, ids = fp.as_bytes(batch.text), batch.id.to_numpy(np.int64)
-        for a, b in fp.groups(texts):
-            words, counts = fp.word_hashes(texts[a:b])
-            room, hashes = _windows(words, counts, anchor)
-            at = room & ON_COVER[_positions(counts) % PERIOD]
-            yield np.repeat(ids[a:b], counts)[at], hashes[at]
-
-    def extended(batch: pd.DataFrame):
-        batch = batch[~batch.nameless & batch.prints.notna()]
-        texts, ids, shared = fp.as_bytes(batch.text), batch.id.to_numpy(np.int64), list(batch.prints)
-        for a, b in fp.groups(texts):
-            words, counts = fp.word_hashes(texts[a:b])
-            _, hashes = _windows(words, counts, anchor)
-            at = ON_COVER[_positions(counts) % PERIOD]
-            ends, hit = np.cumsum(counts), np.zeros(len(words), bool)
-            for k, end in enumerate(ends):
-                part = slice(end - counts[k], end)
-                hit[part] = at[part] & fp.contains(fp.unpack(shared[a + k]), hashes[part])
-            # A window may start up to PERIOD - 1 words before a shared anchor.
-            near = np.convolve(hit[::-1], np.ones(PERIOD, np.int64))[: len(hit)][::-1] > 0 if len(hit) else hit
+    texts, slices = fp.dealt(docs)
+    groups = texts.groupBy("group")
+
+    def hashed(rows: pa.Table):
+        """Ids, words and word counts of a group's texts; without ids, which match nothing, no words."""
+        ids = rows.column("id").to_pylist()
+        texts = [b"" if i is None else t for i, t in zip(ids, rows.column("data").to_pylist(), strict=True)]
+        return np.array([i or 0 for i in ids], np.int64), *fp.word_hashes(texts)
+
+    def anchors(rows: pa.Table) -> pa.Table:
+        _, words, counts = hashed(rows)
+        room, hashes = _windows(words, counts, anchor)
+        return fp.ask(slices, rows.column("group")[0].as_py(), hashes[room & ON_COVER[_positions(counts) % PERIOD]])
+
+    def extended(rows: pa.Table, told: pa.Table) -> pa.Table:
+        if not rows.num_rows or not told.num_rows:
+            return fp.ask(slices, 0, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        ids, words, counts = hashed(rows)
+        room, hashes = _windows(words, counts, anchor)
+        hit = room & ON_COVER[_positions(counts) % PERIOD] & fp.contains(fp.joined(told)[0], hashes)
+        # A window may start up to PERIOD - 1 words before a shared anchor.
+        near = np.convolve(hit[::-1], np.ones(PERIOD, np.int64))[: len(hit)][::-1] > 0
+        room, hashes = _windows(words, counts, window)
+        return fp.ask(slices, rows.column("group")[0].as_py(), hashes[near & room], np.repeat(ids, counts)[near & room])
+
+    def cut(rows: pa.Table, told: pa.Table) -> pa.Table:
+        ids, words, counts = hashed(rows) if rows.num_rows else (np.zeros(0, np.int64),) * 3
+        gone = np.zeros(len(words), bool)
+        if told.num_rows and len(words):
+            prints, owners = fp.joined(told)
             room, hashes = _windows(words, counts, window)
-            yield np.repeat(ids[a:b], counts)[near & room], hashes[near & room]
-
-    def cut(batches):
-        for batch in batches:
-            rows = []
-            for doc_id, nameless, text, prints in zip(
-                batch.id, batch.nameless, fp.as_bytes(batch.text), batch.prints, strict=True
-            ):
-                words = text.split()
-                gone = np.zeros(len(words), bool)
-                if prints is not None and len(words) >= window:
-                    hashes = fp.window_hashes(fp.word_hashes([text])[0], window)
-                    starts = np.flatnonzero(fp.contains(fp.unpack(prints), hashes))
-                    steps = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(steps, starts, 1)
-                    np.add.at(steps, starts + window, -1)
-                    gone = np.cumsum(steps[:-1]) > 0
-                kept = b" ".join(w for w, g in zip(words, gone, strict=True) if not g) if gone.any() else b" ".join(words)
-                rows.append((doc_id, nameless, len(words), int(gone.sum()), kept.decode()))
-            yield pd.DataFrame(rows, columns=["doc_id", "nameless", "n_words", "n_removed", "kept"])
-
-    # Both joins deal the texts out alike, so Spark shuffles them once.
-    shared = fp.repeated(numbered(docs), anchors)
-    copied = fp.repeated(numbered(docs.join(shared, "id", "left")), extended, earlier=True)
-    return (
-        numbered(docs.join(copied, "id", "left"))
-        .mapInPandas(cut, "doc_id long, nameless boolean, n_words long, n_removed long, kept string")
-        .withColumn("doc_id", F.when(~F.col("nameless"), F.col("doc_id")))
-        .drop("nameless")
-    )
+            at = np.minimum(np.searchsorted(prints, hashes), len(prints) - 1)
+            starts = np.flatnonzero(room & (prints[at] == hashes) & (owners[at] < np.repeat(ids, counts)))
+            steps = np.zeros(len(words) + 1, np.int64)
+            np.add.at(steps, starts, 1)
+            np.add.at(steps, starts + window, -1)
+            gone = np.cumsum(steps[:-1]) > 0
+        ends, totals, removed, kept = np.cumsum(counts), [], [], []
+        for text, start, end in zip(rows.column("data").to_pylist(), ends - counts, ends, strict=True):
+            words, part = text.split(), gone[start:end]
+            totals.append(len(words))
+            removed.append(int(part.sum()))
+            kept.append(b" ".join([w for w, g in zip(words, part.tolist(), strict=True) if not g] if removed[-1] else words).decode())
+        return pa.table(
+            [rows.column("id"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+            ["doc_id", "n_words", "n_removed", "kept"],
+        )
+
+    # All three steps see the same groups, so Spark shuffles the texts once.
+    shared = fp.repeated(groups.applyInArrow(anchors, fp.ASKED))
+    copied = fp.repeated(groups.cogroup(shared.groupBy("group")).applyInArrow(extended, fp.ASKED))
+    return groups.cogroup(copied.groupBy("group")).applyInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def deduplicated_documents(spark: SparkSession, path: str) -> DataFrame:

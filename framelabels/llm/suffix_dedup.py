@@ -14,19 +14,18 @@ import hashlib
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelabels import session
 from framelabels.llm import fingerprints as fp
 from framelabels.llm import tables
 
 #: Bytes of a string that counts as repeated, and of a landmark.
 LENGTH, LANDMARK = 200, 32
 
-#: Suffixes of a new batch, and pieces (of about 90 suffixes) that one task indexes.
-BATCH_SUFFIXES, TASK_PIECES = 60_000, 3_000
+#: Suffixes of a new batch, and bytes of text whose pieces are indexed together, about.
+BATCH_SUFFIXES, TASK_BYTES = 60_000, 1 << 21
 
 
 def pieces(texts: list[bytes], length: int = LENGTH):
@@ -108,71 +107,88 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else.
 
-    ``docs`` needs ``doc_id`` (long) and ``text``; rows without an id are left
-    out.  Strings are judged on the input and never cross texts.  Returns
-    ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs)
-    and ``kept`` (binary: a cut may split a character).  Null is empty.
+    ``docs`` needs ``doc_id`` (long) and ``text``; every row counts as a text of
+    its own, also with a missing or repeated id.  Strings are judged on the
+    input and never cross texts.  Returns ``doc_id``, ``n_bytes``,
+    ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (binary: a
+    cut may split a character).  Null is empty.
     """
     if length < LANDMARK:
         raise ValueError(f"length must be at least {LANDMARK}")
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text")).where("id is not null")
-
-    def landmarks(batch: pd.DataFrame):
-        texts, ids = fp.as_bytes(batch.text), batch.id.to_numpy(np.int64)
-        for a, b in fp.groups(texts):
-            _, _, owner, _, _, marks = pieces(texts[a:b], length)
-            yield ids[a:b][owner], marks
-
-    def suspects(batches):
-        for batch in batches:
-            texts, ids, shared = fp.as_bytes(batch.text), batch.id.to_numpy(np.int64), list(batch.prints)
-            for a, b in fp.groups(texts):
-                buffer, begins, owner, starts, counts, marks = pieces(texts[a:b], length)
-                edges = np.searchsorted(owner, np.arange(b - a + 1))
-                use = np.concatenate([fp.contains(fp.unpack(shared[a + k]), marks[x:y]) for k, (x, y) in enumerate(zip(edges[:-1], edges[1:], strict=True))])
-                owner, starts, counts, marks = owner[use], starts[use], counts[use], marks[use]
-                data = buffer.tobytes()
-                texts_of = [data[s : s + c + length - 1] for s, c in zip(starts, counts, strict=True)]
-                yield pd.DataFrame(
-                    {
-                        "id": ids[a:b][owner],
-                        "start": starts - begins[owner],
-                        "mark": marks.view(np.int64),
-                        "piece": [hashlib.blake2b(t, digest_size=16).digest() for t in texts_of],
-                        "data": texts_of,
-                    }
-                )
-
-    def index(group: pd.DataFrame) -> pd.DataFrame:
-        flags = repeated_starts(list(group.data), length)
-        hits = [np.packbits(f | (n > 1)).tobytes() for f, n in zip(flags, group.n, strict=True)]
-        return pd.DataFrame({"piece": group.piece, "hits": hits})
-
-    def cut(batches):
-        for batch in batches:
-            rows = []
-            for doc_id, text, found in zip(batch.id, fp.as_bytes(batch.text), batch.found, strict=True):
+    texts, slices = fp.dealt(docs)
+    groups, tasks = texts.groupBy("group"), slices * (fp.SLICE_BYTES // TASK_BYTES)
+
+    def landmarks(rows: pa.Table) -> pa.Table:
+        marks = pieces(rows.column("data").to_pylist(), length)[-1]
+        return fp.ask(slices, rows.column("group")[0].as_py(), marks)
+
+    def marked(rows: pa.Table, known: np.ndarray):
+        """Joined texts and the pieces around landmarks in ``known``: text, start in it, data and digest."""
+        buffer, begins, owner, starts, counts, marks = pieces(rows.column("data").to_pylist(), length)
+        use = fp.contains(known, marks)
+        owner, starts, counts, marks = owner[use], starts[use], counts[use], marks[use]
+        data = buffer.tobytes()
+        parts = [data[s : s + c + length - 1] for s, c in zip(starts.tolist(), counts.tolist(), strict=True)]
+        return owner, starts - begins[owner], marks, parts, [hashlib.blake2b(t, digest_size=16).digest() for t in parts]
+
+    def suspects(rows: pa.Table, told: pa.Table) -> pa.Table:
+        """Each different piece of a group once, with how often the group has it."""
+        found = {}
+        if rows.num_rows and told.num_rows:
+            _, _, marks, parts, digests = marked(rows, fp.joined(told)[0])
+            for mark, part, digest in zip(marks.view(np.int64).tolist(), parts, digests, strict=True):
+                found.setdefault(digest, [mark, part, 0])[2] += 1
+        marks, parts, times = zip(*found.values(), strict=True) if found else ((), (), ())
+        group = rows.column("group")[0].as_py() if rows.num_rows else 0
+        return pa.table(
+            [pa.array([group] * len(found), pa.int64()), pa.array(marks, pa.int64()), pa.array(found, pa.binary()), pa.array(times, pa.int64()), pa.array(parts, pa.binary())],
+            ["group", "mark", "piece", "n", "data"],
+        )
+
+    def index(rows: pa.Table) -> pa.Table:
+        flags = repeated_starts(rows.column("data").to_pylist(), length)
+        hits = [np.packbits(f | (n > 1)).tobytes() if n > 1 or f.any() else None for f, n in zip(flags, rows.column("n").to_pylist(), strict=True)]
+        return pa.table([rows.column("piece"), pa.array(hits, pa.binary())], ["piece", "hits"]).drop_null()
+
+    def cut(rows: pa.Table, told: pa.Table) -> pa.Table:
+        texts = rows.column("data").to_pylist()
+        starts = [[] for _ in texts]
+        if texts and told.num_rows:
+            hits = dict(zip(told.column("piece").to_pylist(), told.column("hits").to_pylist(), strict=True))
+            known = np.unique(told.column("mark").to_numpy()).view(np.uint64)
+            owner, begins, _, _, digests = marked(rows, np.sort(known))
+            for text, begin, digest in zip(owner.tolist(), begins.tolist(), digests, strict=True):
+                if digest in hits:
+                    starts[text].append(begin + np.flatnonzero(np.unpackbits(np.frombuffer(hits[digest], np.uint8))))
+        removed, spans, kept = [], [], []
+        for text, found in zip(texts, starts, strict=True):
+            gone = np.zeros(0, bool)
+            if found:
                 steps = np.zeros(len(text) + 1, np.int64)
-                for part in found if found is not None else ():
-                    starts = part["start"] + np.flatnonzero(np.unpackbits(np.frombuffer(part["hits"], np.uint8)))
-                    np.add.at(steps, starts, 1)
-                    np.add.at(steps, starts + length, -1)
+                at = np.concatenate(found)
+                np.add.at(steps, at, 1)
+                np.add.at(steps, at + length, -1)
                 gone = np.cumsum(steps[:-1]) > 0
-                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text
-                rows.append((doc_id, len(text), int(gone.sum()), spans, kept))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    shared = fp.repeated(docs, landmarks)
-    found = docs.join(shared, "id").mapInPandas(suspects, "id long, start long, mark long, piece binary, data binary")
-    found = session.materialize(found, "pieces")
+                text = np.frombuffer(text, np.uint8)[~gone].tobytes()
+            removed.append(int(gone.sum()))
+            spans.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
+            kept.append(text)
+        sizes = [len(t) for t in texts]
+        return pa.table(
+            [rows.column("id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+        )
+
+    # All steps see the same groups, so Spark shuffles the texts once.
+    shared = fp.repeated(groups.applyInArrow(landmarks, fp.ASKED))
+    kind = "group long, mark long, piece binary, n long, data binary"
+    found = groups.cogroup(shared.groupBy("group")).applyInArrow(suspects, kind)
     # Equal pieces, however many, are indexed once.
-    tasks = max(1, found.count() // TASK_PIECES)
-    distinct = found.groupBy("mark", "piece").agg(F.count("*").alias("n"), F.first("data").alias("data"))
-    hits = distinct.groupBy(F.pmod("mark", F.lit(tasks)).alias("task")).applyInPandas(index, "piece binary, hits binary")
-    found = found.drop("data", "mark").join(hits, "piece").groupBy("id").agg(F.collect_list(F.struct("start", "hits")).alias("found"))
+    distinct = found.groupBy("mark", "piece").agg(F.sum("n").alias("n"), F.first("data").alias("data"))
+    hits = distinct.groupBy(F.pmod("mark", F.lit(tasks)).alias("task")).applyInArrow(index, "piece binary, hits binary")
+    told = found.select("group", "mark", "piece").join(hits, "piece")
     kind = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return docs.join(found, "id", "left").mapInPandas(cut, kind)
+    return groups.cogroup(told.groupBy("group")).applyInArrow(cut, kind)
 
 
 def documents_without_repeats(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+from framelabels.llm import fingerprints
 from framelabels.llm.substring_dedup import WINDOW, remove_repeated_passages
 from tests.llm.texts import prose
 
@@ -50,3 +51,27 @@ def test_no_rows_and_rows_without_an_id(spark):
     docs = spark.createDataFrame([(None, text), (2**60 + 1, text), (2**60 + 3, text)], "doc_id long, text string")
     found = {r.doc_id: r.n_removed for r in remove_repeated_passages(docs).collect()}
     assert found == {None: 0, 2**60 + 1: 0, 2**60 + 3: 20}
+
+
+def asking(slices):
+    def ask(rows):
+        return fingerprints.ask(slices, rows.column("group")[0].as_py(), fingerprints.word_hashes(rows.column("data").to_pylist())[0])
+
+    return ask
+
+
+def test_rows_exchanged_depend_on_the_texts_alone(spark, monkeypatch):
+    """The same texts are dealt alike whatever the number of shuffle partitions."""
+    monkeypatch.setattr(fingerprints, "GROUP_BYTES", 2000)
+    monkeypatch.setattr(fingerprints, "SLICE_BYTES", 9000)
+    docs = spark.createDataFrame(made_up_rows(), "doc_id long, text string")
+    setting, counts = "spark.sql.shuffle.partitions", set()
+    before = spark.conf.get(setting)
+    for partitions in (3, 29):
+        spark.conf.set(setting, partitions)
+        texts, slices = fingerprints.dealt(docs)
+        asked = texts.groupBy("group").applyInArrow(asking(slices), fingerprints.ASKED)
+        counts.add(fingerprints.repeated(asked).count())
+        assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeated_passages(docs).collect()} == by_hand(made_up_rows())
+    spark.conf.set(setting, before)
+    assert len(counts) == 1

@@ -47,3 +47,11 @@ def test_removes_exactly_the_repeated_strings(spark):
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_strings(docs).collect()}
     assert found == by_hand(rows, 200)
     assert remove_repeated_strings(docs.limit(0)).collect() == []
+
+
+def test_rows_without_an_id_or_with_the_same_one_count_each(spark):
+    text, other = "a" + prose(1, 90), prose(2, 90)
+    rows = [(None, text), (None, other), (7, text), (7, "b" + other), (7, "short")]
+    found = remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found)
+    assert got == sorted([(0, len(text), len(text), b""), (0, len(other), len(other), b""), (7, len(text), len(text), b""), (7, len(other) + 1, len(other), b"b"), (7, 5, 0, b"short")])
