@@ -16,10 +16,11 @@ from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from framelabels.llm import tables
 
@@ -29,8 +30,11 @@ SPACE = "▁"
 #: Model file within the folder that TOKENIZER_DIR names.
 MODEL = "piece_bpe_32k.model"
 
-#: Encoded words that a task remembers, at most.
-REMEMBERED = 400_000
+#: Bytes that a task's remembered words may take, about, and what each takes besides its letters and ids.
+REMEMBERED, OVERHEAD = 1 << 24, 200
+
+#: Texts that are encoded or decoded at a time.
+TEXTS = 256
 
 
 @dataclass
@@ -41,6 +45,8 @@ class Vocabulary:
     byte_ids: list[int]
     _automaton: object = field(default=None, repr=False)
     _known: dict[str, bytes] = field(default_factory=dict, repr=False)
+    _used: int = field(default=0, repr=False)
+    _lengths: np.ndarray | None = field(default=None, repr=False)
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -71,6 +77,8 @@ class Vocabulary:
         # segmentation of a text is that of its words, one after another.
         apart = not any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p, re.S) for p in self.pieces)
         self._words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else "(?s).+")
+
+    def _spell(self) -> None:
         spelled = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
         spelled |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         parts = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
@@ -108,11 +116,13 @@ class Vocabulary:
     def _encode_word(self, word: str) -> bytes:
         found = self._known.get(word)
         if found is None:
-            if len(self._known) >= REMEMBERED:
-                self._known.clear()
             found = array("i", self.segment(word)).tobytes()
             if len(word) < 64:
+                if self._used > REMEMBERED:
+                    self._known.clear()
+                    self._used = 0
                 self._known[word] = found
+                self._used += len(word) + len(found) + OVERHEAD
         return found
 
     def encode(self, text: str) -> np.ndarray:
@@ -129,8 +139,8 @@ class Vocabulary:
 
     def decode(self, ids) -> str:
         """The text that :meth:`encode` turned into ``ids``."""
-        if self._automaton is None:
-            self._prepare()
+        if self._lengths is None:
+            self._spell()
         ids = np.asarray(ids, np.int64)
         lengths = self._lengths[ids]
         skipped = self._starts[ids] - (np.cumsum(lengths) - lengths)
@@ -138,26 +148,40 @@ class Vocabulary:
         return letters.tobytes().decode("utf-8", "replace")[1:]
 
 
+def _with_column(docs: DataFrame, source: str, name: str, kind: T.DataType, convert) -> DataFrame:
+    """``docs`` with ``name`` made from ``source`` by ``convert``, a few texts at a time, so that no batch piles up."""
+    others = [f for f in docs.schema.fields if f.name != name]
+
+    def converted(batches):
+        for batch in batches:
+            for first in range(0, len(batch), TEXTS):
+                part = batch.slice(first, TEXTS)
+                columns = [part.column(f.name) for f in others]
+                yield pa.RecordBatch.from_arrays([*columns, convert(part.column(source))], [*(f.name for f in others), name])
+
+    return docs.mapInArrow(converted, T.StructType([*others, T.StructField(name, kind)]))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "piece_ids") -> DataFrame:
-    """``docs`` with the piece ids of each whole text added; null counts as empty."""
+    """``docs`` with the piece ids of each whole text as last column; null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def coded(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.encode(t if isinstance(t, str) else "") for t in texts], dtype="object")
+    def coded(texts: pa.Array) -> pa.Array:
+        found = [shared.value.encode(t or "") for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
-    return docs.withColumn(ids, coded(F.col(text)))
+    return _with_column(docs, text, ids, T.ArrayType(T.IntegerType()), coded)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
-    """``docs`` with the text that each list of ids spells added; null stays null."""
+    """``docs`` with the text that each list of ids spells as last column; null stays null."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("string")
-    def spelled(column: pd.Series) -> pd.Series:
-        return pd.Series([None if x is None else shared.value.decode(x) for x in column], dtype="object")
+    def spelled(column: pa.Array) -> pa.Array:
+        return pa.array([None if x.values is None else shared.value.decode(x.values.to_numpy()) for x in column], pa.string())
 
-    return docs.withColumn(text, spelled(F.col(ids)))
+    return _with_column(docs, ids, text, T.StringType(), spelled)
 
 
 def encoded_documents(spark: SparkSession, path: str, model: str | None = None) -> DataFrame:
