@@ -244,7 +244,7 @@ def identify(docs: DataFrame, network: Network, text: str = "text") -> DataFrame
 def document_languages(spark: SparkSession, path: str) -> DataFrame:
     """The language of every document: ``doc_id``, ``held_out``, ``lang_pred``, ``score``."""
     docs = tables.read(spark, path, "documents")
-    held_out = tables.fold(F.col("doc_id"), FOLDS) == 0
+    held_out = F.coalesce(tables.fold(F.col("doc_id"), FOLDS) == 0, F.lit(False))
     network = fit(docs.select("doc_id", "text", "lang").where(~held_out))
     found = identify(docs.select("doc_id", "text"), network)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -28,9 +28,8 @@ MAX_SAMPLE = 40_000
 FOLDS = 5
 
 #: An n-gram counts as evidence if it is this many standard deviations away
-#: from its expected share of toxic text, and seen at least so often; the
-#: furthest :data:`MAX_FEATURES` are used.
-LEAST_DEVIATIONS, LEAST_COUNT, MAX_FEATURES = 6.0, 12, 1500
+#: from its expected share of toxic texts, and at least so many texts have it.
+LEAST_DEVIATIONS, LEAST_COUNT = 6.0, 12
 
 _GAP = " " * max(SIZES)
 
@@ -88,6 +87,19 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
 
 
+def texts_with(texts: list[str]) -> np.ndarray:
+    """How many of ``texts`` have each feature, however often they repeat it."""
+    counts, mark = np.zeros(1 << FEATURE_BITS, np.int32), np.zeros(1 << FEATURE_BITS, bool)
+    for a, b in _batches(texts):
+        features, starts = ngram_features(texts[a:b])
+        for start, end in zip(starts[:-1], starts[1:], strict=True):
+            mark[features[:, start:end]] = True
+            found = np.flatnonzero(mark)
+            counts[found] += 1
+            mark[found] = False
+    return counts
+
+
 def _count_ratios(counts: np.ndarray) -> np.ndarray:
     """Naive Bayes log-count ratios, zero where the counts may be chance."""
     other, toxic = counts.astype(np.float64)
@@ -95,9 +107,7 @@ def _count_ratios(counts: np.ndarray) -> np.ndarray:
     total = other + toxic
     deviation = (toxic - total * share) / np.sqrt(np.maximum(total * share * (1 - share), 1e-9))
     ratio = np.log((toxic + 1) / (toxic.sum() + len(toxic))) - np.log((other + 1) / (other.sum() + len(other)))
-    distance = np.where(total >= LEAST_COUNT, np.abs(deviation), 0.0)
-    least = max(LEAST_DEVIATIONS, np.partition(distance, -MAX_FEATURES)[-MAX_FEATURES])
-    return np.where(distance >= least, ratio, 0.0)
+    return np.where((total >= LEAST_COUNT) & (np.abs(deviation) >= LEAST_DEVIATIONS), ratio, 0.0)
 
 
 def _fit_regression(ratios, rows, labels, steps=400, penalty=1e-4):
@@ -155,10 +165,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE) -> Cla
         counts = np.zeros((2, 1 << FEATURE_BITS), np.int32)
         for batch in batches:
             for toxic, part in batch.groupby("toxic"):
-                texts = list(part.text)
-                for a, b in _batches(texts):
-                    features, _ = ngram_features(texts[a:b])
-                    counts[toxic] += np.bincount(features.ravel(), minlength=1 << FEATURE_BITS).astype(np.int32)
+                counts[toxic] += texts_with(list(part.text))
         yield pd.DataFrame({"counts": [counts.tobytes()]})
 
     counts = np.zeros((2, 1 << FEATURE_BITS), np.int64)
@@ -208,7 +215,7 @@ def document_toxicity(spark: SparkSession, path: str) -> DataFrame:
     classifier = fit_on_training_folds(docs, tables.read(spark, path, "labels"))
     return score(docs, classifier).select(
         "doc_id",
-        (tables.fold(F.col("doc_id"), FOLDS) == 0).alias("held_out"),
+        F.coalesce(tables.fold(F.col("doc_id"), FOLDS) == 0, F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
