@@ -28,9 +28,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that a document with a smaller id has; documents of which nothing is left go."""
-    cut = substring_dedup.remove_repeated_passages(docs).where("n_removed > 0 and doc_id is not null")
-    joined = docs.join(cut.select("doc_id", F.col("kept").alias("_kept")), "doc_id", "left").where("_kept is null or _kept != ''")
+    """Cut passages that a document with a smaller id has; documents of which nothing is left go.
+
+    What stays keeps its line breaks.  Documents without an id lose nothing.
+    """
+    cut = substring_dedup.remove_repeated_passages(docs, keep_layout=True).where("n_removed > 0")
+    joined = docs.join(cut.select("doc_id", F.col("kept").alias("_kept")), "doc_id", "left").where("_kept is null or trim(_kept) != ''")
     text = F.coalesce("_kept", "text")
     return joined.withColumns({"text": text, "n_chars": F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length(text))}).select(docs.columns)
 

@@ -39,13 +39,23 @@ def _windows(words, counts, size):
     return room, hashes
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def cut_words(text: bytes, gone: np.ndarray) -> bytes:
+    """``text`` without the words marked in ``gone`` and the white space after each; all else stays as it is."""
+    _, starts, _, _ = fp.word_spans([text])
+    # Each word's bytes last until the next word starts; what comes before the first one is kept.
+    lengths = np.diff(np.concatenate([[0], starts, [len(text)]]))
+    keep = np.repeat(np.concatenate([[True], ~gone]), lengths)
+    return np.frombuffer(text, np.uint8)[keep].tobytes()
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, keep_layout: bool = False) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that a smaller id also has.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
     Words are runs of anything but ASCII white space.  Windows are judged on
     the input texts.  Returns ``doc_id``, ``n_words``, ``n_removed`` and
-    ``kept`` (kept words joined by one space).  Null and empty texts have no
+    ``kept`` (kept words joined by one space or, with ``keep_layout``, the text
+    with its own white space between them).  Null and empty texts have no
     words and an empty ``kept``; texts shorter than the window lose nothing;
     rows that share an id are never duplicates of one another; rows without an
     id are kept whole.
@@ -95,7 +105,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             words, part = text.split(), gone[start:end]
             totals.append(len(words))
             removed.append(int(part.sum()))
-            kept.append(b" ".join([w for w, g in zip(words, part.tolist(), strict=True) if not g] if removed[-1] else words).decode())
+            if keep_layout:
+                kept.append((cut_words(text, part) if removed[-1] else text).decode())
+            else:
+                kept.append(b" ".join([w for w, g in zip(words, part.tolist(), strict=True) if not g] if removed[-1] else words).decode())
         return pa.table(
             [rows.column("id"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
             ["doc_id", "n_words", "n_removed", "kept"],

@@ -75,3 +75,10 @@ def test_rows_exchanged_depend_on_the_texts_alone(spark, monkeypatch):
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeated_passages(docs).collect()} == by_hand(made_up_rows())
     spark.conf.set(setting, before)
     assert len(counts) == 1
+
+
+def test_layout_is_kept(spark):
+    passage = prose(1, 30)
+    docs = spark.createDataFrame([(1, passage), (2, f" a\n\nb {passage}\n\tc \n"), (3, f"{passage}\n"), (4, "x\n y")], "doc_id long, text string")
+    found = {r.doc_id: r.kept for r in remove_repeated_passages(docs, keep_layout=True).collect()}
+    assert found == {1: passage, 2: " a\n\nb c \n", 3: "", 4: "x\n y"}
