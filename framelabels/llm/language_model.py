@@ -93,7 +93,6 @@ class Network:
         """log10 probability of each item after the two before it."""
         size, classes = len(self.counts), self.classes(items)
         context = self.vectors.take(earlier, 0) + self.vectors.take(size + before, 0)
-        logs = np.empty(len(items))
 
         def normalised(context, outs, chosen):
             logits = context @ outs.T
@@ -102,9 +101,15 @@ class Network:
             logits -= top[:, None]
             return picked - top - np.log(np.exp(logits, out=logits).sum(1))
 
-        for a in range(0, len(items), EXAMPLES):
-            part = slice(a, a + EXAMPLES)
-            logs[part] = normalised(context[part], self.vectors[3 * size :], classes[part])
+        # Tokens after the same two words share the sum over all classes.
+        _, first, same = np.unique(earlier * size + before, return_index=True, return_inverse=True)
+        outs, sums = self.vectors[3 * size :], np.empty(len(first), np.float32)
+        for a in range(0, len(first), EXAMPLES):
+            logits = context.take(first[a : a + EXAMPLES], 0) @ outs.T
+            top = logits.max(1)
+            logits -= top[:, None]
+            sums[a : a + EXAMPLES] = top + np.log(np.exp(logits, out=logits).sum(1))
+        logs = np.einsum("ew,ew->e", context, outs.take(classes, 0)) - sums[same].astype(np.float64)
         order = np.argsort(classes.astype(np.int16 if len(self.first) < 1 << 15 else np.int64), kind="stable")
         cuts = np.searchsorted(classes[order], np.arange(len(self.first)))
         for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.first) > 1)):
@@ -126,10 +131,14 @@ class Network:
             levels.append((start, np.cumsum(noise), np.log(NOISE * noise).astype(np.float32)))
 
         def move(rows, slopes):
-            order = np.argsort(rows, kind="stable")
+            order = np.argsort(rows)
             rows = rows[order]
             starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            rows, slopes = rows[starts], np.add.reduceat(slopes.take(order, 0), starts)
+            # Sums of each row's slopes, as differences of running sums.
+            running = np.cumsum(slopes.take(order, 0), 0, dtype=np.float64)
+            running = running.take(np.append(starts[1:], len(rows)) - 1, 0)
+            running[1:] -= running[:-1].copy()
+            rows, slopes = rows[starts], running.astype(np.float32)
             told = squares[rows] + np.einsum("rw,rw->r", slopes, slopes) / slopes.shape[1]
             squares[rows] = told
             slopes *= (RATE / np.sqrt(told + 1))[:, None]
@@ -146,9 +155,11 @@ class Network:
                     wrong = np.minimum(np.searchsorted(draw, source.random(NOISE)), len(draw) - 1)
                     outs, others = vectors.take(start + right, 0), vectors.take(start + wrong, 0)
                     hit = np.einsum("ew,ew->e", context, outs) - chance[right]
-                    miss = context @ others.T - chance[wrong]
+                    miss = context @ others.T
+                    miss -= chance[wrong]
                     hit = -1 / (1 + np.exp(np.minimum(hit, 50)))
-                    miss = 1 / (1 + np.exp(np.minimum(-miss, 50)))
+                    np.exp(np.minimum(np.negative(miss, out=miss), 50, out=miss), out=miss)
+                    np.reciprocal(np.add(miss, 1, out=miss), out=miss)
                     into = into + hit[:, None] * outs + miss @ others
                     rows += [start + right, start + wrong]
                     slopes += [hit[:, None] * context, miss.T @ context]
