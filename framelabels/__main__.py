@@ -19,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from framelabels.plans import runs
+from framelabels.session import staging
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -40,17 +41,18 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"framelabels-{args.command}").getOrCreate()
-    if args.command == "daily":
-        result = runs.daily_export_run(
-            spark, args.source, args.run_date, args.publish_root, args.snapshot_path
-        )
-    elif args.command == "backfill":
-        result = runs.daily_export_backfill(spark, args.source, args.first, args.last, args.target)
-        result = result.groupBy("run_date").count().withColumnRenamed("count", "rows")
-    else:
-        result = runs.snapshot_source_tables(spark, args.source, args.target)
-    for row in result.collect():
-        print(json.dumps(row.asDict(), default=str))
+    with staging(spark):
+        if args.command == "daily":
+            result = runs.daily_export_run(
+                spark, args.source, args.run_date, args.publish_root, args.snapshot_path
+            )
+        elif args.command == "backfill":
+            result = runs.daily_export_backfill(spark, args.source, args.first, args.last, args.target)
+            result = result.groupBy("run_date").count().withColumnRenamed("count", "rows")
+        else:
+            result = runs.snapshot_source_tables(spark, args.source, args.target)
+        for row in result.collect():
+            print(json.dumps(row.asDict(), default=str))
     return 0
 
 

@@ -177,8 +177,8 @@ def run_daily(
     """One daily run: the dated accepted file (replacing the same day) and the
     all-stage snapshot, both registered.  Returns ``(output, rows)``."""
     rows = materialize(E.all_stage_rows(t), "daily-rows")
-    validated = IO.with_row_index(rows.where(F.col("stage") == ACCEPTANCE))
-    all_rows = IO.with_row_index(rows)
+    validated = IO.with_row_index(rows.where(F.col("stage") == ACCEPTANCE), staged=True)
+    all_rows = IO.with_row_index(rows, staged=True)
     IO.write_dated_csv(validated, publish_root, run_date, replace=True)
     IO.write_snapshot_csv(all_rows, snapshot_path)
     loc = _catalog_location(spark)

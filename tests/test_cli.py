@@ -26,3 +26,5 @@ def test_daily_command(data_root):
     assert {r["output"] for r in rows} == {"validated", "all"}
     assert os.path.isdir(f"{out}/published/validated_20240715.csv")
     assert os.path.isdir(f"{out}/snapshot/all_labels.csv")
+    left = os.listdir(f"{out}/checkpoints")
+    assert not [name for name in left if name.startswith(("daily-rows", "export-jobs", "row-index"))]
