@@ -29,7 +29,7 @@ FOLDS = 5
 
 #: An n-gram counts as evidence if it is this many standard deviations away
 #: from its expected share of toxic texts, and at least so many texts have it.
-LEAST_DEVIATIONS, LEAST_COUNT = 6.0, 12
+LEAST_DEVIATIONS, LEAST_COUNT = 4.0, 12
 
 _GAP = " " * max(SIZES)
 
