@@ -33,6 +33,29 @@ def test_wrappers_named_like_asides_keep_the_article():
         assert main_text(f"<body><div class='{name}'><article>{STORY}</article>{comments}</div></body>") == TEXT, name
 
 
+def test_pages_whose_tags_tell_nothing():
+    menu, legal = "<a href='/'>Home</a> <a href='/n'>News</a> <a href='/s'>Sport</a>", "Copyright 2024 Example Press"
+    heading, rest = STORY.split("</h1>")
+    layouts = {
+        "blocks": f"<div>{menu}</div><div>{STORY}</div><div>{legal}</div>",
+        "unlinked menu": f"<div>Home News Sport</div><div>{STORY}</div><div>Example Press</div>",
+        "table": f"<table><tr><td>{menu}</td></tr><tr><td>{menu}</td><td>{STORY}</td></tr><tr><td>{legal}</td></tr></table>",
+        "no blocks": f"<p>{menu}</p>{STORY}<p>{legal}</p>",
+        "heading apart": f"<div>{menu}</div><div>{heading}</h1></div><div>{rest}</div><div>{legal}</div>",
+    }
+    assert {name: main_text(f"<body>{page}</body>") for name, page in layouts.items()} == dict.fromkeys(layouts, TEXT)
+
+
+def test_links_and_tables_at_the_end_of_a_story_stay():
+    end = "<table><tr><td>Height<td>2 m</table><p><a href='/r'>The full report</a></p>"
+    page = f"<body><div><a href='/'>Home</a></div><div>{STORY}{end}</div><div>&copy; site</div></body>"
+    assert main_text(page) == f"{TEXT}\nHeight\n2 m\nThe full report"
+
+
+def test_deeply_nested_pages():
+    assert main_text("<div>word " * 20000) == "\n".join(["word"] * 20000)
+
+
 def test_text_before_an_inline_aside_stays():
     assert main_text("<article><p>One <span class='share'>Share</span>line <span hidden>x</span>of text.</p></article>") == "One line of text."
 
@@ -48,3 +71,5 @@ def test_odd_pages(spark):
     found = {r.page_id: r.text for r in extract(pages).collect()}
     assert found == {1: "", 2: "", 3: "plain words", 4: "", 5: "\n".join(["line"] * 20000), 6: "x <b>"}
     assert extract(pages.limit(0)).collect() == []
+    clash = spark.createDataFrame([("<p>new</p>", "old", 7)], "html string, text string, tags int")
+    assert [tuple(r) for r in extract(clash).collect()] == [("<p>new</p>", "new", 7)]
