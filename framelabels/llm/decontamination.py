@@ -1,15 +1,16 @@
 """Training documents that repeat passages of benchmark items.
 
 A positional inverted index keeps, for every word that occurs in the benchmark,
-where the training documents have it.  A benchmark window is looked up by its
-rarest word and its second rarest, whose position lists are shifted by their
-places in the window and intersected; only documents in both are compared word
-by word.  Everything is DataFrame work inside the JVM.
+where the training documents have it.  A benchmark window is looked up by the
+three rarest of its words that the documents use, whose position lists are shifted
+by their places in the window and intersected.  Only where two agree is the text
+compared: all words in order are an exact match, most of them close together a
+near one.  Everything is DataFrame work inside the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelabels import session
@@ -18,6 +19,14 @@ from framelabels.llm import tables
 #: Consecutive words of a benchmark item that count as a leak.
 WINDOW = 10
 
+#: Words that a window is looked up by, and how many must agree.  The third allows for a changed one.
+RARE, AGREEING = 3, 2
+
+#: A near match has at least this share of a window's different words ...
+NEAR_SHARE = 0.8
+#: ... in the place of the window or at most this many words beside it.
+NEAR_REACH = 2
+
 #: Rows of a benchmark-sized table that are copied to every task; larger ones are joined by shuffling.
 MAX_COPIED_ROWS = 200_000
 
@@ -51,36 +60,25 @@ def windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
 
 
 def positions(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """The positional index: a row ``doc_id``, ``n_words``, ``pos``, ``word`` for each use of one of the ``terms``.
+    """The positional index: a row ``doc``, ``n_words``, ``pos``, ``word`` for each use of one of the ``terms``.
 
-    Each document also has a row with a null ``word`` that carries its length.
+    ``docs`` needs ``doc`` and ``text``.  Each document also has a row with a
+    null ``word`` that carries its length.
     """
-    words = docs.select("doc_id", _words(F.col("text")).alias("all")).select("doc_id", F.size("all").alias("n_words"), "all")
+    words = docs.select("doc", _words(F.col("text")).alias("all")).select("doc", F.size("all").alias("n_words"), "all")
     # The empty string before the first word gives every document its own row.
-    uses = words.select("doc_id", "n_words", F.posexplode(F.concat(F.array(F.lit("")), "all")).alias("at", "raw"))
-    uses = uses.select("doc_id", "n_words", (F.col("at") - 1).alias("pos"), _lower(F.col("raw")).alias("raw"))
+    uses = words.select("doc", "n_words", F.posexplode(F.concat(F.array(F.lit("")), "all")).alias("at", "raw"))
+    uses = uses.select("doc", "n_words", (F.col("at") - 1).alias("pos"), _lower(F.col("raw")).alias("raw"))
     terms = _copied_if_small(terms.select(F.col("word")))
     found = uses.join(terms, F.col("raw") == F.col("word"), "left")
     return found.where(F.col("word").isNotNull() | (F.col("pos") < 0)).drop("raw")
 
 
-def near_matches(index: DataFrame, pairs: DataFrame, distance: int) -> DataFrame:
-    """Documents that use both words of a pair at most ``distance`` words apart, in either order.
-
-    ``pairs`` needs ``first`` and ``second``.  Returns distinct ``first``, ``second``, ``doc_id``.
-    """
-    uses = index.where(F.col("word").isNotNull()).select("word", "doc_id", "pos")
-    ones = uses.join(pairs, F.col("word") == F.col("first")).select("first", "second", "doc_id", F.col("pos").alias("one"))
-    # Positions within the distance lie in the same block of that length or in one beside it.
-    block = F.floor(F.col("one") / (distance + 1))
-    ones = ones.withColumn("block", F.explode(F.array(block - 1, block, block + 1)))
-    others = uses.select(
-        F.col("word").alias("second"), "doc_id", F.col("pos").alias("other"), F.floor(F.col("pos") / (distance + 1)).alias("block")
-    )
-    close = ones.join(others, ["second", "doc_id", "block"]).where(
-        (F.abs(F.col("one") - F.col("other")) <= distance) & (F.col("one") != F.col("other"))
-    )
-    return close.select("first", "second", "doc_id").distinct()
+def _is_near(words: Column, start: Column, window: Column) -> Column:
+    """Whether most different words of a window are among ``words`` around position ``start``."""
+    first = F.greatest(start + 1 - NEAR_REACH, F.lit(1))
+    around = F.slice(words, first, F.size(window) + 2 * NEAR_REACH)
+    return F.size(F.array_intersect(window, around)) >= NEAR_SHARE * F.size(F.array_distinct(window))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -88,54 +86,59 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFra
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``.
     Words are compared with A-Z in lower case; nulls have none.  Returns, for
-    every document, ``doc_id``, ``n_words``, ``hit`` (positions from 0 of words
-    inside a repeated window) and ``items`` (ids as strings, sorted).
+    every row of ``docs``, ``doc_id``, ``n_words``, ``hit`` (positions from 0 of
+    words inside a repeated window), ``items`` (ids as strings, sorted) and
+    ``near_items``: items with no repeated window, but one of which most words
+    stand close together, as when single words were changed or put in.  Rows with
+    a repeated or missing ``doc_id`` each get the result of their own text; items
+    without an id are looked for, but not named.
     """
-    docs = docs.select("doc_id", "text")
+    # The text's hash tells apart rows that share an id or have none.
+    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
     wanted = session.materialize(windows(items, size), "benchmark-windows")
     terms = wanted.select(F.explode("words").alias("word")).distinct()
     index = session.materialize(positions(docs, terms), "positions")
     uses = index.where(F.col("word").isNotNull())
 
     counts = _copied_if_small(uses.groupBy("word").count())
-    placed = wanted.select("item", "words", F.posexplode("words").alias("place", "word")).join(counts, "word", "left")
-    by_rarity = Window.partitionBy("item", "words").orderBy(F.coalesce("count", F.lit(0)), "place")
-    ranked = placed.withColumn("rank", F.row_number().over(by_rarity)).where("rank <= 2")
+    placed = wanted.select("item", "words", F.posexplode("words").alias("place", "word")).join(counts, "word")
+    known = F.array_sort(F.collect_list(F.struct("count", "place", "word")))
     lookups = (
-        ranked.groupBy("item", "words")
-        .agg(*[F.max(F.when(F.col("rank") == k, F.struct("word", "place"))).alias(f"rare{k}") for k in (1, 2)])
-        .select("item", "words", "rare1", F.coalesce("rare2", "rare1").alias("rare2"))
+        placed.groupBy("item", "words")
+        .agg(known.alias("known"))
+        .where(F.size(F.array_distinct("known.word")) >= NEAR_SHARE * F.size(F.array_distinct("words")))
+        .select(F.xxhash64("item", "words").alias("key"), "item", "words", F.slice("known", 1, RARE).alias("rare"))
     )
-    lookups = session.materialize(lookups.withColumn("key", F.xxhash64("item", "words")), "benchmark-lookups")
+    lookups = session.materialize(lookups, "benchmark-lookups")
 
-    def starts(rare: str) -> DataFrame:
-        """Where windows would start, by the uses of one of their rare words."""
-        keys = _copied_if_small(lookups.select("key", F.col(f"{rare}.word"), F.col(f"{rare}.place")))
-        return uses.join(keys, "word").select("key", "doc_id", (F.col("pos") - F.col("place")).alias("start"))
-
-    both = starts("rare1").join(starts("rare2"), ["key", "doc_id", "start"], "left_semi").where("start >= 0")
-    named = both.join(_copied_if_small(lookups.select("key", "item", "words")), "key")
-    maybe = named.groupBy("doc_id").agg(F.collect_list(F.struct("item", "start", "words")).alias("maybe"))
+    # Where windows would start, by the uses of each of their rare words.
+    keys = _copied_if_small(lookups.select("key", F.explode("rare").alias("rare")).select("key", "rare.word", "rare.place"))
+    starts = uses.join(keys, "word").select("key", "doc", (F.col("pos") - F.col("place")).alias("start")).where("start >= 0")
+    agreed = starts.groupBy("key", "doc", "start").agg(F.count("*").alias("agreeing"))
+    named = agreed.join(_copied_if_small(lookups), "key").where(F.col("agreeing") >= F.least(F.lit(AGREEING), F.size("rare")))
+    maybe = named.groupBy("doc").agg(F.collect_list(F.struct("item", "start", "words")).alias("maybe"))
 
     # As the output of explode, a text's words are made once, not anew for every comparison.
     words = F.explode(F.array(F.transform(_words(F.col("text")), _lower)))
-    same = docs.join(maybe, "doc_id").select("doc_id", "maybe", words.alias("all"))
+    same = docs.join(maybe, "doc").select("doc", "maybe", words.alias("all"))
     same = same.select(
-        "doc_id",
+        "doc",
         F.filter("maybe", lambda m: F.slice("all", m["start"] + 1, F.size(m["words"])) == m["words"]).alias("found"),
+        F.filter("maybe", lambda m: _is_near(F.col("all"), m["start"], m["words"])).alias("near"),
     )
     spans = F.transform("found", lambda m: F.sequence(m["start"], m["start"] + F.size(m["words"]) - 1))
     hits = same.select(
-        "doc_id",
+        "doc",
         F.array_sort(F.array_distinct(F.flatten(spans))).alias("hit"),
-        F.array_sort(F.array_distinct(F.col("found.item"))).alias("items"),
-    )
-    lengths = index.where(F.col("word").isNull()).select("doc_id", "n_words")
-    return lengths.join(hits, "doc_id", "left").select(
-        "doc_id",
+        F.array_sort(F.array_distinct(F.array_compact("found.item"))).alias("items"),
+        F.array_sort(F.array_except(F.array_compact("near.item"), F.col("found.item"))).alias("near_items"),
+    ).dropDuplicates(["doc"])
+    lengths = index.where(F.col("word").isNull()).select("doc", "n_words")
+    return lengths.join(hits, "doc", "left").select(
+        "doc.doc_id",
         F.col("n_words").cast("long").alias("n_words"),
         F.coalesce("hit", F.array().cast("array<int>")).alias("hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        *[F.coalesce(ids, F.array().cast("array<string>")).alias(ids) for ids in ("items", "near_items")],
     )
 
 
@@ -143,7 +146,8 @@ def contaminated_documents(spark: SparkSession, path: str) -> DataFrame:
     """Benchmark passages in every document.
 
     Returns ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256``
-    (digest of the comma-joined item ids) and ``contaminated``.
+    (digest of the comma-joined item ids), ``contaminated`` and ``n_near_items``
+    (further items that it nearly repeats).
     """
     found = find_leaks(tables.read(spark, path, "documents"), tables.read(spark, path, "benchmark"))
     return found.select(
@@ -153,4 +157,5 @@ def contaminated_documents(spark: SparkSession, path: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
     )

@@ -1,9 +1,7 @@
 import random
 import re
 
-from pyspark.sql import functions as F
-
-from framelabels.llm.decontamination import find_leaks, near_matches, positions
+from framelabels.llm.decontamination import find_leaks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -59,8 +57,23 @@ def test_no_documents_or_items(spark):
     assert [(r.n_words, r.hit) for r in find_leaks(docs, items.limit(0)).collect()] == [(2, [])]
 
 
-def test_words_near_each_other(spark):
-    docs = spark.createDataFrame([(1, "a x x b"), (2, "b x a"), (3, "a x x x b"), (4, "a")], "doc_id long, text string")
-    terms = spark.createDataFrame([("a",), ("b",)], "word string")
-    pairs = terms.select(F.lit("a").alias("first"), F.lit("b").alias("second")).distinct()
-    assert sorted(r.doc_id for r in near_matches(positions(docs, terms), pairs, 3).collect()) == [1, 2]
+def test_changed_passages_are_near_matches(spark):
+    item = [f"w{i}" for i in range(40)]
+    changed = [f"other{i}" if i % 10 == 4 else word for i, word in enumerate(item)]
+    longer = [part for i, word in enumerate(item) for part in ([word, "new"] if i % 8 == 7 else [word])]
+    mixed = [word for pair in zip(item, ["x"] * 40, ["y"] * 40, strict=True) for word in pair]
+    texts = {1: changed, 2: longer, 3: item, 4: mixed, 5: item[:6], 6: item[::-1]}
+    docs = spark.createDataFrame([(i, "start here " + " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    # Without the item itself among the documents, the changed words are used nowhere.
+    for kept in (docs, docs.where("doc_id != 3")):
+        found = {r.doc_id: (r["items"], r.near_items) for r in find_leaks(kept, spark.createDataFrame([("q", " ".join(item))], "item_id string, text string")).collect()}
+        assert found.pop(3, (["q"], [])) == (["q"], [])
+        assert found == {1: ([], ["q"]), 2: ([], ["q"]), 4: ([], []), 5: ([], []), 6: ([], [])}
+
+
+def test_repeated_and_missing_ids(spark):
+    leak = "one two three four"
+    docs = spark.createDataFrame([(1, leak), (1, leak), (1, "clean"), (None, f"a {leak}"), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("q", leak), ("q", leak), (None, "two three")], "item_id string, text string")
+    found = sorted((r.doc_id or 0, r.n_words, len(r.hit), r["items"]) for r in find_leaks(docs, items).collect())
+    assert found == [(0, 0, 0, []), (0, 5, 4, ["q"]), (1, 1, 0, []), (1, 4, 4, ["q"]), (1, 4, 4, ["q"])]
