@@ -1,8 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from framelabels.session import discard, materialize, shared_dir, staging
+from framelabels.session import configure, discard, materialize, shared_dir, staging
 
 
 def staged(spark, purpose):
@@ -31,3 +32,13 @@ def test_tables_of_a_failed_job_are_removed(spark):
 def test_only_staged_tables_can_be_discarded(spark):
     with pytest.raises(KeyError):
         discard(spark.range(3))
+
+
+def test_partitioned_writes_do_not_sort_all_rows(spark, tmp_path):
+    session = configure(spark.newSession())
+    session.sql(f"CREATE TABLE halves (id BIGINT, half BIGINT) USING parquet PARTITIONED BY (half) LOCATION '{tmp_path}/halves'")
+    try:
+        plan = session.sql("EXPLAIN INSERT INTO halves SELECT id, id % 2 FROM range(1000)").first()[0]
+    finally:
+        session.sql("DROP TABLE halves")
+    assert "InsertInto" in plan and "Sort" not in plan
