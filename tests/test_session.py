@@ -34,6 +34,14 @@ def test_only_staged_tables_can_be_discarded(spark):
         discard(spark.range(3))
 
 
+def test_tasks_stay_small_whatever_the_number_of_shuffle_partitions(spark):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    spread = session.range(400_000).select("id", F.sha2(F.col("id").cast("string"), 512).alias("text")).repartition("id")
+    sizes = spread.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")).alias("size")).collect()
+    assert max(r["size"] for r in sizes) < 20_000_000
+
+
 def test_partitioned_writes_do_not_sort_all_rows(spark, tmp_path):
     session = configure(spark.newSession())
     session.sql(f"CREATE TABLE halves (id BIGINT, half BIGINT) USING parquet PARTITIONED BY (half) LOCATION '{tmp_path}/halves'")
