@@ -90,6 +90,16 @@ def test_replace_dates_survives_a_stopped_run(spark, rows):
     assert counts == {day1: 5, day2: 2}
 
 
+def test_each_date_gets_few_files(spark):
+    root = fresh()
+    dates = spark.range(2000).repartition(16).select(
+        F.expr("date_add(date'2024-07-01', cast(id % 5 as int))").alias("run_date"), F.col("id").cast("string").alias("file_name")
+    )
+    IO.replace_dates(dates, root)
+    assert IO.read_dates(spark, root).count() == 2000
+    assert len(glob.glob(f"{root}/run_date=*/*.parquet")) <= 10
+
+
 def test_stopped_writes_change_nothing_and_can_be_repeated(spark, rows):
     root = fresh()
     indexed = IO.with_row_index(rows)
