@@ -335,22 +335,28 @@ def _follow_track(known: dict, arrived: dict[int, set[str]]) -> list[tuple]:
     return out
 
 
+#: Tracks with neighbouring ids that share a group and its state, as each group costs far more than a track.
+TRACKS_TOGETHER = 64
+
+
 def _settle_spans(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    arrived: dict[int, set[str]] = {}
+    arrived: dict[int, dict[int, set[str]]] = {}
     for rows in batches:
-        for frame, outside, points in zip(rows["frame"], rows["outside"], rows["points"]):
+        for track, frame, outside, points in zip(rows["track_id"], rows["frame"], rows["outside"], rows["points"]):
             if outside is None or pd.isna(outside):
                 continue
-            entry = arrived.setdefault(int(frame), set())
+            entry = arrived.setdefault(int(track), {}).setdefault(int(frame), set())
             if not bool(outside) and points is not None:
                 entry.add(points)
     spans = []
     if arrived:
-        known = json.loads(state.get[0]) if state.exists else {"frames": {}, "open": []}
-        spans = _follow_track(known, arrived)
-        state.update((json.dumps(known),))
+        tracks = json.loads(state.get[0]) if state.exists else {}
+        for track, frames in arrived.items():
+            known = tracks.setdefault(str(track), {"frames": {}, "open": []})
+            spans += [(track, *span) for span in _follow_track(known, frames)]
+        state.update((json.dumps(tracks),))
     if spans:
-        yield pd.DataFrame([(int(key[0]), *span) for span in spans], columns=SPAN_SCHEMA.names).astype({"next_frame": "Int32"})
+        yield pd.DataFrame(spans, columns=SPAN_SCHEMA.names).astype({"next_frame": "Int32"})
 
 
 def settled_spans(keyframes: DataFrame) -> DataFrame:
@@ -359,10 +365,11 @@ def settled_spans(keyframes: DataFrame) -> DataFrame:
     ``visible`` points hold from ``key_frame`` until before ``next_frame``.  A
     row without points shortens spans of this keyframe told before.  A row
     without ``next_frame`` holds the points of the track's last keyframe so far.
-    The state holds a track's keyframe numbers with short marks of their points.
+    The state holds the tracks' keyframe numbers with short marks of their points.
     """
-    return keyframes.select("track_id", "frame", "outside", "points").groupBy(
-        "track_id"
+    together = F.floor(F.col("track_id") / TRACKS_TOGETHER).alias("tracks")
+    return keyframes.where("track_id is not null").select(together, "track_id", "frame", "outside", "points").groupBy(
+        "tracks"
     ).applyInPandasWithState(
         _settle_spans, SPAN_SCHEMA, SPAN_STATE, "append", GroupStateTimeout.NoTimeout
     )

@@ -8,6 +8,7 @@ import shutil
 import tempfile
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,24 @@ def test_spans_of_a_track_follow_keyframes_in_any_order():
         assert sorted(got) == sorted(want)
 
 
+def test_neighbouring_tracks_share_a_group():
+    """One group settles the spans of all its tracks and remembers each on its own."""
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def settle(*rows):
+        batch = pd.DataFrame(rows, columns=["track_id", "frame", "outside", "points"])
+        return [tuple(span) for out in S._settle_spans((0,), iter([batch]), state) for span in out[["track_id", "key_frame", "visible"]].values]
+
+    state = State()
+    assert settle((1, 0, False, "a"), (2, 5, False, "b")) == [(1, 0, ["a"]), (2, 5, ["b"])]
+    assert settle((2, 9, True, "b")) == [(2, 5, ["b"]), (2, 9, [])]
+
+
 def test_accepted_dataset_follows_changes(spark, source):
     """Acceptances arrive before all other changes and partly twice; the second run withdraws jobs."""
     folder = without(source, "engine_jobchange")
