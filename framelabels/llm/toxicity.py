@@ -110,27 +110,51 @@ def _count_ratios(counts: np.ndarray) -> np.ndarray:
     return np.where((total >= LEAST_COUNT) & (np.abs(deviation) >= LEAST_DEVIATIONS), ratio, 0.0)
 
 
-def _fit_regression(ratios, rows, labels, steps=400, penalty=1e-4):
-    """Logistic regression on ratio-scaled presence features by accelerated gradient steps."""
-    doc, column = rows
-    used, column = np.unique(column, return_inverse=True)
+def _fit_regression(ratios, features, lengths, labels, steps=400, penalty=1e-4, size=1 << 20):
+    """Logistic regression on ratio-scaled presence features by accelerated gradient steps.
+
+    ``features`` lists the features of each text one after another, ``lengths``
+    their number per text.  Each step takes them in parts of about ``size``, so
+    that it needs little memory besides the list.
+    """
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    cuts = np.unique(np.searchsorted(ends, [*range(0, int(ends[-1]), size), ends[-1]]))
+    texts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    seen, place = np.zeros(len(ratios), bool), np.zeros(len(ratios), np.int32)
+    for part in texts:
+        seen[features[ends[part.start] : ends[part.stop]]] = True
+    used = np.flatnonzero(seen)
+    place[used] = np.arange(len(used))
+    columns = [place[features[ends[part.start] : ends[part.stop]]] for part in texts]
     scale = ratios[used]
-    values = scale[column]
+
+    def by_text(weights):
+        sums, scaled = np.zeros(len(labels)), scale * weights
+        for part, column in zip(texts, columns, strict=True):
+            owner = np.repeat(np.arange(part.stop - part.start), lengths[part])
+            sums[part] = np.bincount(owner, scaled[column], part.stop - part.start)
+        return sums
+
+    def by_feature(amounts):
+        sums = np.zeros(len(used))
+        for part, column in zip(texts, columns, strict=True):
+            sums += np.bincount(column, scale[column] * np.repeat(amounts[part], lengths[part]), len(used))
+        return sums / len(labels)
+
     weights, bias = np.ones(len(used)) * 0.1, 0.0
     speed, drift = np.zeros(len(used)), 0.0
     # The steepest curvature, by power iteration, bounds the step that converges.
     probe, curvature = np.ones(len(used)), 1.0
     for _ in range(20):
-        along = np.bincount(doc, values * probe[column], len(labels))
-        probe = np.bincount(column, values * along[doc], len(used)) / len(labels)
+        probe = by_feature(by_text(probe))
         curvature = max(np.linalg.norm(probe), 1e-9)
         probe /= curvature
     rate = 1 / (0.25 * (curvature * 1.2 + 1) + penalty)
     for _ in range(steps):
         ahead, level = weights + 0.95 * speed, bias + 0.95 * drift
-        logits = level + np.bincount(doc, values * ahead[column], len(labels))
+        logits = level + by_text(ahead)
         error = 1 / (1 + np.exp(-np.clip(logits, -500, 500))) - labels
-        slope = np.bincount(column, values * error[doc], len(used)) / len(labels) + penalty * ahead
+        slope = by_feature(error) + penalty * ahead
         speed, drift = 0.95 * speed - rate * slope, 0.95 * drift - rate * error.mean()
         weights, bias = weights + speed, bias + drift
     out = np.zeros(len(ratios))
@@ -189,8 +213,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE) -> Cla
         share = truth.mean() if len(truth) else 0.0
         return Classifier(np.zeros(1 << FEATURE_BITS), 20.0 * (2 * share - 1))
     features = np.frombuffer(b"".join(rows.features), np.int32)
-    doc = np.repeat(np.arange(len(rows)), rows.features.str.len() // 4)
-    return _fit_regression(ratios, (doc, features), truth)
+    return _fit_regression(ratios, features, rows.features.str.len().to_numpy() // 4, truth)
 
 
 def score(docs: DataFrame, classifier: Classifier, text: str = "text", score_col: str = "score") -> DataFrame:

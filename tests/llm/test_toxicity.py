@@ -1,6 +1,9 @@
 import random
+import tracemalloc
 
-from framelabels.llm.toxicity import fit, score
+import numpy as np
+
+from framelabels.llm.toxicity import _fit_regression, fit, score
 from tests.llm.texts import prose
 
 #: Mild insults, made up as the mark of a toxic text.
@@ -32,3 +35,17 @@ def test_without_examples_of_both_kinds(spark):
     for rows, expected in (([], 0), ([(1, 0)], 0), ([(1, 1)], 1)):
         labels = spark.createDataFrame(rows, "doc_id long, toxic int")
         assert round(score(docs, fit(docs, labels)).first().score) == expected
+
+
+def test_regression_needs_little_memory_besides_its_features():
+    texts, each = 3000, 1000
+    features = np.random.default_rng(1).integers(0, 5000, texts * each).astype(np.int32)
+    features[::each] = np.arange(texts) % 2
+    ratios = np.full(5000, 0.01)
+    ratios[:2] = -1, 1
+    tracemalloc.start()
+    found = _fit_regression(ratios, features, np.full(texts, each), np.arange(texts) % 2.0, steps=40, size=1 << 16)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.weights[1] > 0 > found.weights[0]
+    assert peak < 3 * features.nbytes
