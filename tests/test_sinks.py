@@ -8,7 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from framelabels.plans import runs
+from framelabels.session import shared_dir
 from framelabels.sources import exports_io as IO
+from tests.builders import one_job
 
 SCHEMA = "job_id long, kind string, frame int, track_id long, file_name string, class string, points string"
 # Made-up export rows, including quotes, commas, empty strings and NULLs.
@@ -42,6 +45,26 @@ def test_row_index_is_dense_and_ordered(spark, rows):
     ]
 
 
+def test_a_part_is_numbered_like_a_dataset_of_its_own(rows):
+    shapes = F.col("kind") == "shape"
+    both = IO.with_row_index(rows.repartition(3), part=shapes)
+    alone = IO.with_row_index(rows.where(shapes))
+    found = both.where("part_index IS NOT NULL").select("part_index", "file_name", "class", "points")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, alone.collect()), key=str)
+    assert both.drop("part_index").exceptAll(IO.with_row_index(rows)).isEmpty()
+
+
+def test_daily_run_stages_its_rows_once(spark):
+    t = one_job(spark, 0, 3, None, [(1, 0, "1,2,3,4", False)], shapes=[(0, "5,6,7,8")])
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    counts = runs.run_daily(spark, t, "2024-01-06", f"{fresh()}/published", f"{fresh()}/all_labels.csv")
+    assert {tuple(r) for r in counts.collect()} == {("validated", 5), ("all", 5)}
+    staged = {name.rpartition("-")[0] for name in set(os.listdir(folder)) - before}
+    assert staged - {"export-jobs", ""} == {"row-index"}
+    assert len([name for name in set(os.listdir(folder)) - before if name.startswith("row-index")]) == 1
+
+
 def test_dated_csv_layout_and_round_trip(spark, rows):
     root = fresh()
     target = IO.write_dated_csv(IO.with_row_index(rows).coalesce(1), root, dt.date(2024, 1, 6))
