@@ -36,3 +36,10 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert shape_scans
     for line in shape_scans:
         assert "occluded" not in line and "z_order" not in line and "source" not in line
+
+
+def test_shapes_of_other_jobs_are_dropped_before_any_shuffle(spark, data_root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    t = read_tables(session, os.path.join(data_root, "sf0.001"))
+    assert "BroadcastHashJoin [job_id" in executed_plan(E.all_stage_rows(t))
