@@ -43,3 +43,8 @@ def test_shapes_of_other_jobs_are_dropped_before_any_shuffle(spark, data_root):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     t = read_tables(session, os.path.join(data_root, "sf0.001"))
     assert "BroadcastHashJoin [job_id" in executed_plan(E.all_stage_rows(t))
+
+
+def test_neighbours_are_found_without_sorting_rows_to_aggregate_them(spark, data_root):
+    plan = executed_plan(runs.previous_live_frame(spark, os.path.join(data_root, "sf0.001")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -42,6 +42,15 @@ def test_tasks_stay_small_whatever_the_number_of_shuffle_partitions(spark):
     assert max(r["size"] for r in sizes) < 20_000_000
 
 
+def test_shuffles_of_a_large_input_start_with_more_partitions(spark):
+    def start(size):
+        session = configure(spark.newSession(), size)
+        return int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+
+    assert start(0) == start(100 << 20) == 400
+    assert start(20 << 30) == 2 * start(10 << 30) > 400
+
+
 def test_partitioned_writes_do_not_sort_all_rows(spark, tmp_path):
     session = configure(spark.newSession())
     session.sql(f"CREATE TABLE halves (id BIGINT, half BIGINT) USING parquet PARTITIONED BY (half) LOCATION '{tmp_path}/halves'")
